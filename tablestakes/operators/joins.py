@@ -1,0 +1,19 @@
+"""Joins whose small side is broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without question; beyond it the join shuffles.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` persisted and hinted for broadcast when it has at most ``max_rows``
+    rows, else persisted as is (Spark then shuffles both sides, and AQE splits
+    skewed partitions)."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept
