@@ -9,14 +9,15 @@ a mask widened so that the ace also plays low.  The first true test wins:
 10 royal flush, 9 straight flush, 8 four of a kind, 7 full house, 6 flush,
 5 straight, 4 three of a kind, 3 two pair, 2 one pair, else 1 high card.
 
-Kickers are ignored; cards are assumed distinct.
+Kickers are ignored; cards are assumed distinct.  The masks are added as
+columns in stages so that each is computed once and referenced by name.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestakes.schemas import COMBINATIONS
@@ -29,7 +30,7 @@ ROYAL_MASK = 0x1F00  # ten to ace
 def _card_bit(card: Column, suit: str) -> Column:
     rank_pos = F.instr(F.lit(RANKS), F.substring(card, 1, 1))
     ok = card.isNotNull() & (F.length(card) == 2) & (rank_pos > 0) & (F.substring(card, 2, 1) == suit)
-    return F.when(ok, F.shiftleft(F.lit(1), rank_pos - 1)).otherwise(F.lit(0))
+    return F.when(ok, F.call_function("shiftleft", F.lit(1), rank_pos - 1)).otherwise(F.lit(0))
 
 
 def _or(cols: list[Column]) -> Column:
@@ -45,22 +46,26 @@ def _is_run(m: Column) -> Column:
     return _and([F.shiftright(w, k) for k in range(5)]) != 0
 
 
-def suit_masks(cards: list[Column]) -> list[Column]:
-    return [_or([_card_bit(c, s) for c in cards]) for s in SUITS]
-
-
-def category_score(cards: list[Column]) -> Column:
-    """Score 1..10 of the best category among the given cards (NULLs skipped)."""
-    s, h, d, c = suit_masks(cards)
-    masks = [s, h, d, c]
-    any_ = _or(masks)
+def with_category_score(df: DataFrame, cards: list[Column], out: str, when: Column | None = None) -> DataFrame:
+    """Add ``out``: score 1..10 of the best category among ``cards`` (NULL cards
+    skipped), NULL where ``when`` is false."""
+    p = f"_{out}_"
+    names = [f"{p}{s}" for s in SUITS]
+    df = df.withColumns({n: _or([_card_bit(c, s) for c in cards]) for n, s in zip(names, SUITS)})
+    m = [F.col(n) for n in names]
     pairs = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
     triples = [(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3)]
-    ge2 = _or([masks[i].bitwiseAND(masks[j]) for i, j in pairs])
-    ge3 = _or([_and([masks[i] for i in t]) for t in triples])
-    ge4 = _and(masks)
-    f = reduce(lambda a, b: a + b, [F.when(F.bit_count(m) >= 5, m).otherwise(F.lit(0)) for m in masks])
-    return (
+    df = df.withColumns(
+        {
+            f"{p}any": _or(m),
+            f"{p}ge2": _or([m[i].bitwiseAND(m[j]) for i, j in pairs]),
+            f"{p}ge3": _or([_and([m[i] for i in t]) for t in triples]),
+            f"{p}ge4": _and(m),
+            f"{p}f": reduce(lambda a, b: a + b, [F.when(F.bit_count(x) >= 5, x).otherwise(F.lit(0)) for x in m]),
+        }
+    )
+    any_, ge2, ge3, ge4, f = (F.col(f"{p}{k}") for k in ("any", "ge2", "ge3", "ge4", "f"))
+    score = (
         F.when(f.bitwiseAND(F.lit(ROYAL_MASK)) == ROYAL_MASK, 10)
         .when((f != 0) & _is_run(f), 9)
         .when(ge4 != 0, 8)
@@ -73,6 +78,9 @@ def category_score(cards: list[Column]) -> Column:
         .otherwise(1)
         .cast("bigint")
     )
+    if when is not None:
+        score = F.when(when, score)
+    return df.withColumn(out, score).drop(*names, *[f"{p}{k}" for k in ("any", "ge2", "ge3", "ge4", "f")])
 
 
 def combination_name(score: Column) -> Column:
@@ -81,6 +89,7 @@ def combination_name(score: Column) -> Column:
     return F.when(score.isNotNull(), F.element_at(names, score.cast("int")))
 
 
-def holding_score(hole1: Column, hole2: Column, board: list[Column]) -> Column:
-    """Category of two hole cards plus the visible board; NULL unless both hole cards are known."""
-    return F.when(hole1.isNotNull() & hole2.isNotNull(), category_score([hole1, hole2, *board]))
+def with_holding_score(df: DataFrame, hole1: str, hole2: str, board: list[str], out: str) -> DataFrame:
+    """Category of two hole cards plus the board; NULL unless both hole cards are known."""
+    known = F.col(hole1).isNotNull() & F.col(hole2).isNotNull()
+    return with_category_score(df, [F.col(c) for c in (hole1, hole2, *board)], out, known)

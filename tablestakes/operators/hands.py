@@ -226,14 +226,21 @@ HAND_HEADER_COLUMNS = [
 CONTEXT_COLUMNS = ["Modality", "TableSize", "BuyIn", "TournID", "Owner"]
 
 
-def hand_rows(files: DataFrame, keep=None, carry: tuple[str, ...] = ()) -> DataFrame:
+def hand_rows(files: DataFrame, keep=None, carry: tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
     """Explode a file frame to one row per hand.
 
     Each row carries the file's context columns, the hand's header fields and
     ``problems``.  ``keep`` (a predicate on a hand struct) filters hands;
-    ``carry`` names further file-level columns to copy to every hand.
+    ``only`` (a predicate on the file row) selects files; ``carry`` names
+    further file-level columns to copy to every hand.
+
+    Files are selected inside the explode rather than with a filter: a filter
+    on columns derived from the parsed hands would be pushed below their
+    projection and repeat the parse.
     """
     hands = F.col("hands") if keep is None else F.filter("hands", keep)
+    if only is not None:
+        hands = F.when(only, hands)
     return files.select(
         "source_file",
         *[F.col(c) for c in CONTEXT_COLUMNS],

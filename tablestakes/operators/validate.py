@@ -31,8 +31,10 @@ def quarantine_hands(files: DataFrame, per_hand: bool = False) -> DataFrame:
     Whole-file mode lists every hand of a rejected file, flagging the bad
     ones; per-hand mode lists only the dropped hands.
     """
-    src = files if per_hand else files.where("rejected")
-    rows = hand_rows(src, keep=(lambda h: ~is_good(h)) if per_hand else None)
+    if per_hand:
+        rows = hand_rows(files, keep=lambda h: ~is_good(h))
+    else:
+        rows = hand_rows(files, only=F.col("rejected"))
     return rows.select(
         "source_file",
         "hand_pos",

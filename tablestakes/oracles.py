@@ -1,0 +1,3 @@
+"""Reference SQL for queries whose result SQL can state, as independent checks."""
+
+ORACLE_SQL: dict[str, str] = {}

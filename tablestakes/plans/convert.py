@@ -66,17 +66,18 @@ def convert(
 
     if per_hand:
         good = F.filter("hands", is_good)
-        convertible = files.where(F.size(good) > 0)
+        eligible = F.size(good) > 0
         key_time = F.get(good, 0)["HandStartTimeCET"]
         keep = is_good
     else:
-        convertible = files.where((F.col("n_hands") > 0) & ~F.col("rejected"))
+        eligible = (F.col("n_hands") > 0) & ~F.col("rejected")
         key_time = F.get(F.col("hands"), 0)["HandStartTimeCET"]
         keep = None
-    convertible = convertible.join(losers, "source_file", "left_anti").withColumn(
+    convertible = files.join(losers, "source_file", "left_anti").withColumn(
         "key_date", F.date_format(key_time, "yyyy-MM-dd")
     )
-    rows = player_rows(hand_rows(convertible, keep=keep, carry=("key_date",)), all_verbs, carry=("key_date",))
+    hands = hand_rows(convertible, keep=keep, carry=("key_date",), only=eligible)
+    rows = player_rows(hands, all_verbs, carry=("key_date",))
     return Conversion(files, summary, assignments, book, quarantine_hands(files, per_hand), rows, per_hand)
 
 

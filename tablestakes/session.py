@@ -29,13 +29,15 @@ def build_session(master: str = "local[*]", app: str = "tablestakes", extra: dic
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh folder for intermediate or output tables of one run.
 
-    The folder is ``spark.checkpoint.dir`` as the cluster names it; jobs that
-    cut lineage or stage intermediate tables put them there, never on a
-    machine-local path.
+    It lies under the shared folder the cluster names in
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder), else under
+    Spark's warehouse folder; never on a machine-local temporary path.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
