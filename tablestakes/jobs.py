@@ -27,6 +27,7 @@ from tablestakes.schemas import PLAYER_HANDS
 from tablestakes.session import work_dir
 from tablestakes.sources import logs as lg
 from tablestakes.sources.tables import load_player_hands
+from tablestakes.streaming.ingest import IncrementalIngest
 
 SALT = "salt"
 
@@ -329,3 +330,37 @@ def logs_to_star_schema(spark: SparkSession, tables: str) -> DataFrame:
     cv.convert_folder(spark, _hand_logs(spark, tables), f"{out}/player_hands", f"{out}/quarantine", f"{out}/ledger")
     converted = load_player_hands(spark, f"{out}/player_hands")
     return md.write_star_schema(spark, converted, f"{out}/star")
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _ingest(spark: SparkSession, tables: str) -> IncrementalIngest:
+    """Stream the deliveries of ``log_drops.parquet`` into the existing table."""
+    ingest = IncrementalIngest(spark, _player_hands(spark, tables), work_dir(spark, "ingest"))
+    ingest.run(tables, name_glob="log_drops.parquet")
+    return ingest
+
+
+def ingest_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    return _ingest(spark, tables).added_rows()
+
+
+def stream_conversion_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    return _ingest(spark, tables).ledger()
+
+
+def merge_dim_tournament(spark: SparkSession, tables: str) -> DataFrame:
+    return _ingest(spark, tables).dim_tournament()
+
+
+def merge_dim_hand(spark: SparkSession, tables: str) -> DataFrame:
+    return _ingest(spark, tables).dim_hand()
+
+
+def merge_dim_final_rank(spark: SparkSession, tables: str) -> DataFrame:
+    return _ingest(spark, tables).dim_final_rank()
+
+
+def append_fact_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    return _ingest(spark, tables).fact()

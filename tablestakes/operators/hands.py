@@ -193,18 +193,20 @@ def hand_info(kept: Column) -> Column:
     return F.transform(with_fields, lambda h: h.withField("problems", hand_problems(h)))
 
 
-def file_frame(logs: DataFrame) -> DataFrame:
+def file_frame(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per log file with its kept hands and their header fields.
 
     Columns: ``source_file, hands`` (array of hand structs with ``problems``),
     the file's tournament context from its first hand (``Modality, TableSize,
-    BuyIn, TournID, Owner``), ``n_hands``, ``bad_hands`` and ``rejected``.
+    BuyIn, TournID, Owner``), ``n_hands``, ``bad_hands`` and ``rejected``,
+    plus the ``carry`` columns of ``logs``.
     """
     df = with_kept_hands(logs).drop("text")
     df = df.withColumn("hands", hand_info(F.col("kept"))).drop("kept")
     first = F.get(F.col("hands"), 0)
     return df.select(
         "source_file",
+        *carry,
         "hands",
         *[first[n].alias(n) for n in ("Modality", "TableSize", "BuyIn", "TournID", "Owner")],
         F.size("hands").cast("bigint").alias("n_hands"),

@@ -74,8 +74,8 @@ PLAYER_HANDS_COLUMNS = [n for n, _ in PLAYER_HANDS_FIELDS]
 DOUBLE_COLUMNS = [n for n, t in PLAYER_HANDS_FIELDS if t == _D]
 
 # The raw log listing, shaped like Spark's binaryFile source.
-HAND_LOGS = _struct([("path", _S), ("modified_at", T.TimestampType()), ("size", _L), ("content", T.BinaryType())])
-LOG_DROPS = _struct([("path", _S), ("arrived_at", T.TimestampType()), ("size", _L), ("content", T.BinaryType())])
+HAND_LOGS = _struct([("path", _S), ("modified_at", _TS), ("size", _L), ("content", T.BinaryType())])
+LOG_DROPS = _struct([("path", _S), ("arrived_at", _TS), ("size", _L), ("content", T.BinaryType())])
 
 # The event fact, 32 columns in order.
 FACT_FIELDS: list[tuple[str, T.DataType]] = [

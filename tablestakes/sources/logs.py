@@ -58,9 +58,18 @@ def select_logs(files: DataFrame) -> DataFrame:
     return files.where(file_name(F.col("path")).rlike(LOG_NAME_RX))
 
 
-def scan_logs(files: DataFrame) -> DataFrame:
-    """One row per hand-history file: ``source_file, text``.
+def scan_logs(files: DataFrame, carry: tuple[str, ...] = (), select_names: bool = True) -> DataFrame:
+    """One row per hand-history file: ``source_file, text`` (plus ``carry``).
 
     Empty files give ``''``; equal contents under two names give two rows.
+    With ``select_names=False`` every file is kept and ``name_ok`` tells
+    whether its name matches ``HH*.txt``.
     """
-    return select_logs(files).select(F.col("path").alias("source_file"), decode_log(F.col("content")).alias("text"))
+    if select_names:
+        files = select_logs(files)
+        extra = []
+    else:
+        extra = [file_name(F.col("path")).rlike(LOG_NAME_RX).alias("name_ok")]
+    return files.select(
+        F.col("path").alias("source_file"), decode_log(F.col("content")).alias("text"), *carry, *extra
+    )
