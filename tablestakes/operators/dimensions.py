@@ -12,14 +12,6 @@ from tablestakes.functions.levels import level_number
 from tablestakes.operators.events import with_numeric_ids
 
 
-def _earliest_non_null(col: str) -> Column:
-    """Value of the earliest (by HandStartTimeCET) row where ``col`` is not NULL;
-    on a tie the smallest value; NULL when absent throughout."""
-    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("HandStartTimeCET").alias("t"), F.col(col).alias("v"))))[
-        "v"
-    ]
-
-
 def dim_tournament_parts(rows: DataFrame) -> DataFrame:
     """Mergeable per-(Owner, TournID) parts: minima and earliest-value structs."""
 
@@ -106,3 +98,31 @@ def build_dim_final_rank(player_hands: DataFrame) -> DataFrame:
     """One row per (Owner, TournID, Player): the largest FinalRank (a re-entered
     player keeps the worst finish) and the largest non-NULL Prize."""
     return dim_final_rank_parts(with_numeric_ids(player_hands))
+
+
+# Reference SQL (DuckDB, over a view named player_hands): rows with digit ids.
+DIGIT_ROWS_SQL = """
+SELECT * FROM player_hands
+WHERE regexp_full_match(TournID, '[0-9]+') AND regexp_full_match(HandID, '[0-9]+')
+"""
+
+# Reference SQL for build_dim_final_rank.
+DIM_FINAL_RANK_SQL = f"""
+SELECT Owner, CAST(TournID AS BIGINT) AS TournID, Player,
+       max(FinalRank) AS FinalRank,
+       max(CASE WHEN isnan(Prize) THEN NULL ELSE Prize END) AS Prize
+FROM ({DIGIT_ROWS_SQL}) r
+GROUP BY Owner, CAST(TournID AS BIGINT), Player
+"""
+
+# Reference SQL for build_dim_tournament.
+DIM_TOURNAMENT_SQL = f"""
+SELECT Owner, CAST(TournID AS BIGINT) AS TournID,
+       min(HandStartTimeCET) AS TournFirstHandTimeCET,
+       min(HandStartTimeLocal) AS TournFirstHandTimeLocal,
+       min({{'t': HandStartTimeCET, 'v': HandTimezone}}) FILTER (WHERE HandTimezone IS NOT NULL).v AS TournTimezone,
+       min({{'t': HandStartTimeCET, 'v': Modality}}) FILTER (WHERE Modality IS NOT NULL).v AS Modality,
+       min({{'t': HandStartTimeCET, 'v': BuyIn}}) FILTER (WHERE BuyIn IS NOT NULL).v AS BuyIn
+FROM ({DIGIT_ROWS_SQL}) r
+GROUP BY Owner, CAST(TournID AS BIGINT)
+"""

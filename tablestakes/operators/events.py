@@ -297,3 +297,60 @@ def model_events(player_hands: DataFrame, per_owner: bool = False) -> DataFrame:
     """The full event table (fact columns plus Amount, without hand strength)."""
     hands = with_replay(with_ordered_events(with_anchors(hand_players(player_hands, per_owner))))
     return with_visible_board(explode_events(hands, per_owner))
+
+
+# Reference SQL (DuckDB, over a view named player_hands): kept rows, one per
+# (TournID, HandID, Player), the smallest Owner's copy.
+KEPT_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, CAST(TournID AS BIGINT) AS tid, CAST(HandID AS BIGINT) AS hid,
+         row_number() OVER (PARTITION BY TournID, HandID, Player ORDER BY Owner) AS rn
+  FROM player_hands
+  WHERE regexp_full_match(TournID, '[0-9]+') AND regexp_full_match(HandID, '[0-9]+')
+) WHERE rn = 1
+"""
+
+# Reference SQL for seat_anchors.
+SEAT_ANCHORS_SQL = f"""
+SELECT tid AS TournID, hid AS HandID,
+       coalesce(min(Seat) FILTER (WHERE Position = 'big blind'), 0) AS bb_seat,
+       coalesce(min(Seat) FILTER (WHERE Position = 'button'),
+                min(Seat) FILTER (WHERE Position = 'big blind'), 0) AS button_seat
+FROM ({KEPT_ROWS_SQL}) k
+GROUP BY 1, 2
+"""
+
+# Reference SQL for post_events.
+POST_EVENTS_SQL = f"""
+WITH k AS ({KEPT_ROWS_SQL})
+SELECT tid AS TournID, hid AS HandID, Player, Seat, 'preflop' AS Round, 'posts ante' AS Action,
+       0 AS ActionIndex, PostedAnte AS Amount
+FROM k WHERE PostedAnte IS NOT NULL AND NOT isnan(PostedAnte)
+UNION ALL
+SELECT tid, hid, Player, Seat, 'preflop',
+       CASE WHEN Position = 'big blind' THEN 'posts big blind'
+            WHEN Position IN ('small blind', 'button') THEN 'posts small blind'
+            WHEN Position IS NULL AND PostedBlind = Blinds[2] THEN 'posts big blind'
+            ELSE 'posts small blind' END,
+       0, PostedBlind
+FROM k WHERE PostedBlind IS NOT NULL AND NOT isnan(PostedBlind)
+"""
+
+# Reference SQL for explode_actions: the posts plus every betting pair.
+EXPLODE_ACTIONS_SQL = f"""
+WITH k AS ({KEPT_ROWS_SQL}),
+pairs AS (
+  SELECT tid, hid, Player, Seat, 'preflop' AS Round, 1 AS r, unnest(PreflopAction) AS a,
+         generate_subscripts(PreflopAction, 1) AS i FROM k
+  UNION ALL SELECT tid, hid, Player, Seat, 'flop', 2, unnest(FlopAction), generate_subscripts(FlopAction, 1) FROM k
+  UNION ALL SELECT tid, hid, Player, Seat, 'turn', 3, unnest(TurnAction), generate_subscripts(TurnAction, 1) FROM k
+  UNION ALL SELECT tid, hid, Player, Seat, 'river', 4, unnest(RiverAction), generate_subscripts(RiverAction, 1) FROM k
+)
+SELECT tid AS TournID, hid AS HandID, Player, Seat, Round, a[1] AS Action,
+       row_number() OVER (PARTITION BY tid, hid, Player, r ORDER BY i) AS ActionIndex,
+       CASE WHEN a[1] IN ('folds', 'checks') THEN NULL
+            ELSE CAST(TRY_CAST(trim(a[2]) AS DECIMAL(30, 6)) AS DOUBLE) END AS Amount
+FROM pairs WHERE a[1] IN ('folds', 'checks', 'calls', 'bets', 'raises')
+UNION ALL
+SELECT * FROM ({POST_EVENTS_SQL})
+"""

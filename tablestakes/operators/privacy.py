@@ -146,3 +146,10 @@ def _estimated_distinct(rel: DataFrame, cols: list[str]) -> DataFrame:
     exact = rel.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else {}
     values = {c: float(exact[c]) if c in small else float(est[c]) for c in cols}
     return rel.sparkSession.range(1).select(*[F.lit(values[c]).cast("double").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB, over a view named player_hands) for pseudonymizing players with salt 'salt'.
+PSEUDONYMIZE_SQL = """
+SELECT DISTINCT Player, substr(sha256('salt' || Player), 1, 16) AS Pseudonym
+FROM player_hands WHERE Player IS NOT NULL
+"""

@@ -23,6 +23,7 @@ from tablestakes.operators.hands import file_frame, hand_rows
 from tablestakes.operators.joins import DEFAULT_BROADCAST_ROWS, sized_side
 from tablestakes.operators.validate import file_summary, is_good, ledger, output_assignments, quarantine_hands
 from tablestakes.schemas import PLAYER_HANDS_COLUMNS
+from tablestakes.session import frozen
 from tablestakes.sources.logs import scan_logs
 from tablestakes.sources.tables import load_player_hands
 
@@ -87,7 +88,9 @@ def existing_output_keys(spark: SparkSession, table: str) -> DataFrame | None:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return None
-    return load_player_hands(spark, table).select("Owner", "TournID").distinct()
+    keys = load_player_hands(spark, table).select("Owner", "TournID").distinct()
+    # A snapshot, so that writing this run's outputs cannot change which keys count as existing.
+    return frozen(keys, "existing-output-keys")
 
 
 def write_conversion(conv: Conversion, table: str, quarantine: str, ledger_path: str) -> DataFrame:

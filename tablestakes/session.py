@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Logs are small files, so opening one is
 # priced low and many are packed into one read task; AQE re-plans joins and
@@ -41,3 +41,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
         or spark.conf.get("spark.sql.warehouse.dir")
     )
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def frozen(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared work folder and
+    read back: later reads see that snapshot, whatever happens to its sources,
+    and a lost executor re-reads the snapshot instead of recomputing it."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
