@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,19 @@ def first_per_key(sorted_arr: Column, key: str) -> Column:
 def set_at(arr: Column, idx: Column, value: Column) -> Column:
     """``arr`` with element ``idx`` (0-based) replaced by ``value``."""
     return F.transform(arr, lambda v, k: F.when(k == idx, value).otherwise(v))
+
+
+def explode_kept(df: DataFrame, array: Column, alias: str, keep: list) -> DataFrame:
+    """One row per element of ``array`` (rows with a NULL or empty array give none).
+
+    An inner ``explode`` makes Spark infer a ``size(array) > 0`` filter and push it
+    below the projection that computes the array, which evaluates the array a
+    second time.  The outer form infers nothing; the NULL filter above the
+    generator stays where it is.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(alias)).where(F.col(alias).isNotNull())
+
+
+def posexplode_kept(df: DataFrame, array: Column, pos: str, alias: str, keep: list) -> DataFrame:
+    """``explode_kept`` with the 0-based element position in ``pos``."""
+    return df.select(*keep, F.posexplode_outer(array).alias(pos, alias)).where(F.col(alias).isNotNull())

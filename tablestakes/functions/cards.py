@@ -15,8 +15,6 @@ columns in stages so that each is computed once and referenced by name.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,60 +25,63 @@ SUITS = "shdc"
 ROYAL_MASK = 0x1F00  # ten to ace
 
 
-def _card_bit(card: Column, suit: str) -> Column:
-    rank_pos = F.instr(F.lit(RANKS), F.substring(card, 1, 1))
-    ok = card.isNotNull() & (F.length(card) == 2) & (rank_pos > 0) & (F.substring(card, 2, 1) == suit)
-    return F.when(ok, F.call_function("shiftleft", F.lit(1), rank_pos - 1)).otherwise(F.lit(0))
+def _card_bit_sql(card: str, suit: str) -> str:
+    rank_pos = f"instr('{RANKS}', substr({card}, 1, 1))"
+    ok = f"{card} IS NOT NULL AND length({card}) = 2 AND {rank_pos} > 0 AND substr({card}, 2, 1) = '{suit}'"
+    return f"CASE WHEN {ok} THEN shiftleft(1, {rank_pos} - 1) ELSE 0 END"
+
 
+def _or(parts: list[str]) -> str:
+    return "(" + " | ".join(parts) + ")"
 
-def _or(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a.bitwiseOR(b), cols)
 
+def _and(parts: list[str]) -> str:
+    return "(" + " & ".join(parts) + ")"
 
-def _and(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a.bitwiseAND(b), cols)
 
+def _is_run(m: str) -> str:
+    w = f"(shiftleft({m}, 1) | (shiftright({m}, 12) & 1))"
+    return _and([f"shiftright({w}, {k})" for k in range(5)]) + " != 0"
 
-def _is_run(m: Column) -> Column:
-    w = F.shiftleft(m, 1).bitwiseOR(F.shiftright(m, 12).bitwiseAND(F.lit(1)))
-    return _and([F.shiftright(w, k) for k in range(5)]) != 0
 
+def with_category_score(df: DataFrame, cards: list[str], out: str, when: str | None = None) -> DataFrame:
+    """Add ``out``: score 1..10 of the best category among the card columns
+    ``cards`` (NULL cards skipped), NULL where the SQL condition ``when`` is false.
 
-def with_category_score(df: DataFrame, cards: list[Column], out: str, when: Column | None = None) -> DataFrame:
-    """Add ``out``: score 1..10 of the best category among ``cards`` (NULL cards
-    skipped), NULL where ``when`` is false."""
+    The masks are written as SQL text and parsed once per stage, which keeps
+    plan building cheap for these wide expressions."""
     p = f"_{out}_"
+    cols = [f"`{c}`" for c in cards]
     names = [f"{p}{s}" for s in SUITS]
-    df = df.withColumns({n: _or([_card_bit(c, s) for c in cards]) for n, s in zip(names, SUITS)})
-    m = [F.col(n) for n in names]
+    df = df.withColumns({n: F.expr(_or([_card_bit_sql(c, s) for c in cols])) for n, s in zip(names, SUITS)})
+    m = names
     pairs = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
     triples = [(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3)]
+    five_plus = " + ".join(f"CASE WHEN bit_count({x}) >= 5 THEN {x} ELSE 0 END" for x in m)
     df = df.withColumns(
         {
-            f"{p}any": _or(m),
-            f"{p}ge2": _or([m[i].bitwiseAND(m[j]) for i, j in pairs]),
-            f"{p}ge3": _or([_and([m[i] for i in t]) for t in triples]),
-            f"{p}ge4": _and(m),
-            f"{p}f": reduce(lambda a, b: a + b, [F.when(F.bit_count(x) >= 5, x).otherwise(F.lit(0)) for x in m]),
+            f"{p}any": F.expr(_or(m)),
+            f"{p}ge2": F.expr(_or([f"({m[i]} & {m[j]})" for i, j in pairs])),
+            f"{p}ge3": F.expr(_or([_and([m[i] for i in t]) for t in triples])),
+            f"{p}ge4": F.expr(_and(m)),
+            f"{p}f": F.expr(f"({five_plus})"),
         }
     )
-    any_, ge2, ge3, ge4, f = (F.col(f"{p}{k}") for k in ("any", "ge2", "ge3", "ge4", "f"))
-    score = (
-        F.when(f.bitwiseAND(F.lit(ROYAL_MASK)) == ROYAL_MASK, 10)
-        .when((f != 0) & _is_run(f), 9)
-        .when(ge4 != 0, 8)
-        .when((ge3 != 0) & (F.bit_count(ge2) >= 2), 7)
-        .when(f != 0, 6)
-        .when(_is_run(any_), 5)
-        .when(ge3 != 0, 4)
-        .when(F.bit_count(ge2) >= 2, 3)
-        .when(ge2 != 0, 2)
-        .otherwise(1)
-        .cast("bigint")
-    )
+    any_, ge2, ge3, ge4, f = (f"{p}{k}" for k in ("any", "ge2", "ge3", "ge4", "f"))
+    score = f"""CAST(CASE
+        WHEN ({f} & {ROYAL_MASK}) = {ROYAL_MASK} THEN 10
+        WHEN {f} != 0 AND {_is_run(f)} THEN 9
+        WHEN {ge4} != 0 THEN 8
+        WHEN {ge3} != 0 AND bit_count({ge2}) >= 2 THEN 7
+        WHEN {f} != 0 THEN 6
+        WHEN {_is_run(any_)} THEN 5
+        WHEN {ge3} != 0 THEN 4
+        WHEN bit_count({ge2}) >= 2 THEN 3
+        WHEN {ge2} != 0 THEN 2
+        ELSE 1 END AS BIGINT)"""
     if when is not None:
-        score = F.when(when, score)
-    return df.withColumn(out, score).drop(*names, *[f"{p}{k}" for k in ("any", "ge2", "ge3", "ge4", "f")])
+        score = f"CASE WHEN {when} THEN {score} END"
+    return df.withColumn(out, F.expr(score)).drop(*names, any_, ge2, ge3, ge4, f)
 
 
 def combination_name(score: Column) -> Column:
@@ -91,5 +92,5 @@ def combination_name(score: Column) -> Column:
 
 def with_holding_score(df: DataFrame, hole1: str, hole2: str, board: list[str], out: str) -> DataFrame:
     """Category of two hole cards plus the board; NULL unless both hole cards are known."""
-    known = F.col(hole1).isNotNull() & F.col(hole2).isNotNull()
-    return with_category_score(df, [F.col(c) for c in (hole1, hole2, *board)], out, known)
+    known = f"`{hole1}` IS NOT NULL AND `{hole2}` IS NOT NULL"
+    return with_category_score(df, [hole1, hole2, *board], out, known)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablestakes.functions.arrays import explode_kept
 from tablestakes.operators import dimensions as dims
 from tablestakes.operators import events as ev
 from tablestakes.operators import extract as ex
@@ -33,7 +34,7 @@ SALT = "salt"
 
 
 def _hand_logs(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/hand_logs.parquet")
+    return lg.spread_thin_input(spark.read.parquet(f"{tables}/hand_logs.parquet"))
 
 
 def _player_hands(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,7 +95,8 @@ def build_player_hands(spark: SparkSession, tables: str) -> DataFrame:
 def extract_tournament_context(spark: SparkSession, tables: str) -> DataFrame:
     files = _files(spark, tables)
     ctx = F.struct(*[F.col(c) for c in hd.CONTEXT_COLUMNS])
-    return files.select("source_file", F.inline(F.when(F.col("n_hands") > 0, F.array(ctx))))
+    rows = explode_kept(files, F.when(F.col("n_hands") > 0, F.array(ctx)), "_c", ["source_file"])
+    return rows.select("source_file", "_c.*")
 
 
 def extract_hand_headers(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablestakes.functions.arrays import first_per_key, set_at
+from tablestakes.functions.arrays import explode_kept, first_per_key, set_at
 from tablestakes.schemas import BETTING_VERBS, ROUNDS
 from tablestakes.sources.tables import modelable
 
@@ -271,7 +271,7 @@ def explode_events(hands: DataFrame, per_owner: bool = False) -> DataFrame:
 
     lead = _lead(F.col("players"))
     owner = F.col("Owner") if per_owner else lead["Owner"]
-    return hands.select(
+    heads = [
         owner.alias("Owner"),
         *keys,
         F.get(lead["OwnersHand"], 0).alias("OwnerC1"),
@@ -279,8 +279,9 @@ def explode_events(hands: DataFrame, per_owner: bool = False) -> DataFrame:
         lead["BoardFlop"].alias("_flop"),
         lead["BoardTurn"].alias("_turn"),
         lead["BoardRiver"].alias("_river"),
-        F.inline(F.transform(F.arrays_zip("events", "replay"), row)),
-    )
+    ]
+    events = explode_kept(hands, F.transform(F.arrays_zip("events", "replay"), row), "_e", heads)
+    return events.select("Owner", *keys, "OwnerC1", "OwnerC2", "_flop", "_turn", "_river", "_e.*")
 
 
 def with_visible_board(events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestakes.functions import text as tx
+from tablestakes.functions.arrays import explode_kept
 from tablestakes.schemas import BETTING_VERBS, PLAYER_HANDS_COLUMNS
 
 _VERB_RX = r"^(" + "|".join(BETTING_VERBS) + r")(?: |$)"
@@ -180,17 +181,17 @@ def _sum_decimal(amounts: Column) -> Column:
     return F.when(F.size(amounts) > 0, total.cast("double"))
 
 
-def player_fields(all_verbs: bool = False) -> dict[str, Column]:
-    """Per-player columns, to be evaluated on rows with ``Seat, Player, Stack,
-    Bounty`` from the exploded seat struct and the hand's section arrays."""
-    player = F.col("Player")
+def player_fields(seat: Column, all_verbs: bool = False) -> dict[str, Column]:
+    """Per-player fields of one seat struct (``Seat, Player, Stack, Bounty``),
+    read from the hand's section arrays; evaluated inside the hand's row."""
+    player = seat["Player"]
     prefix = F.concat(player, F.lit(": "))
     header_rest = tx.player_rest(F.col("_header"), prefix)
     all_rest = tx.player_rest(F.col("_lines"), player)
     body_rest = tx.player_rest(F.col("_body"), prefix)
 
     # Summary line of the same seat: the text after the name.
-    after = F.get(F.filter("_summary_seats", lambda s: s["seat"] == F.col("Seat")), 0)["after"]
+    after = F.get(F.filter("_summary_seats", lambda s: s["seat"] == seat["Seat"]), 0)["after"]
     rest = F.when(F.startswith(after, player), after.substr(F.length(player) + 1, F.lit(1 << 30))).otherwise(after)
     tags = F.regexp_extract(rest, _POSITION_TAGS_RX, 1)
     outcome = rest.substr(F.length(tags) + 1, F.lit(1 << 30))
@@ -244,6 +245,10 @@ def player_fields(all_verbs: bool = False) -> dict[str, Column]:
         return F.exists(tx.player_rest(lines, prefix), lambda r: r.contains("all-in"))
 
     return {
+        "Player": player,
+        "Seat": seat["Seat"],
+        "Stack": seat["Stack"],
+        "Bounty": seat["Bounty"],
         "PostedAnte": _first_amount(header_rest, _ANTE_POST_RX),
         "Position": tx.extract(rest, _POSITION_RX),
         "PostedBlind": _first_amount(header_rest, _BLIND_POST_RX),
@@ -267,22 +272,61 @@ def player_fields(all_verbs: bool = False) -> dict[str, Column]:
     }
 
 
-def explode_seats(hands: DataFrame) -> DataFrame:
-    """One row per seat line of each hand (hands without seat lines give none)."""
-    keep = [c for c in hands.columns if c != "_seats"]
-    return hands.select(*keep, F.inline("_seats"))
+HAND_LEVEL = [
+    "Modality",
+    "TableSize",
+    "BuyIn",
+    "TournID",
+    "TableID",
+    "HandID",
+    "HandStartTimeCET",
+    "HandStartTimeLocal",
+    "HandTimezone",
+    "Level",
+    "Ante",
+    "Blinds",
+    "Owner",
+    "OwnersHand",
+    "Playing",
+    "BoardFlop",
+    "BoardTurn",
+    "BoardRiver",
+    "TotalPotLog",
+    "Rake",
+    "PotBreakdown",
+]
+
+
+SECTION_ARRAYS = ["_header", "_pre", "_flop", "_turn", "_river", "_body", "_lines", "_summary_seats", "_uncalled", "_has_ante"]
 
 
 def player_rows(hand_rows: DataFrame, all_verbs: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """All 45 columns (plus ``source_file``) for every seated player of every hand.
 
     ``hand_rows`` holds one row per hand with the file context, the header
-    fields and ``text``.  ``all_verbs`` keeps every word after a player's name
-    as an action, as older converted datasets did.  ``carry`` names hand-row
-    columns kept after the 45.
+    fields and ``text``.  Hand-level fields are finished before the seats are
+    exploded, and only the line arrays the player fields read travel with each
+    player row; the player fields are then one projection, where Spark shares
+    repeated subexpressions (a lambda would recompute them).  ``all_verbs``
+    keeps every word after a player's name as an action, as older converted
+    datasets did.  ``carry`` names hand-row columns kept after the 45.
     """
     df = with_hand_sections(hand_rows)
-    df = df.withColumns(board_fields(F.col("_lines"))).withColumns(pot_fields(F.col("_summary")))
-    df = explode_seats(df)
-    df = df.withColumns(player_fields(all_verbs))
-    return df.select("source_file", *PLAYER_HANDS_COLUMNS, *carry)
+    boards = board_fields(F.col("_lines"))
+    pots = pot_fields(F.col("_summary"))
+    hand_cols = [c for c in HAND_LEVEL if c not in boards and c not in pots]
+    df = df.select(
+        "source_file",
+        *hand_cols,
+        *carry,
+        *[c.alias(n) for n, c in {**boards, **pots}.items()],
+        "_seats",
+        *SECTION_ARRAYS,
+    )
+    seats = explode_kept(df, F.col("_seats"), "_seat", ["source_file", *HAND_LEVEL, *carry, *SECTION_ARRAYS])
+    fields = player_fields(F.col("_seat"), all_verbs)
+    return seats.select(
+        "source_file",
+        *[F.col(c) if c in HAND_LEVEL else fields[c].alias(c) for c in PLAYER_HANDS_COLUMNS],
+        *carry,
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestakes.functions import text as tx
+from tablestakes.functions.arrays import explode_kept, posexplode_kept
 from tablestakes.functions.times import hand_start_cet, hand_start_local, hand_timezone
 
 _HAND_SPLIT_RX = r"\n(?=PokerStars Hand #)"
@@ -35,7 +36,7 @@ def hand_id(hand: Column) -> Column:
 
 def split_hands(logs: DataFrame) -> DataFrame:
     """One row per hand: ``source_file, hand_pos (1-based), HandID, text``."""
-    return logs.select("source_file", F.posexplode(hand_texts(F.col("text"))).alias("p", "text")).select(
+    return posexplode_kept(logs, hand_texts(F.col("text")), "p", "text", ["source_file"]).select(
         "source_file",
         (F.col("p") + 1).cast("bigint").alias("hand_pos"),
         hand_id(F.col("text")).alias("HandID"),
@@ -81,11 +82,8 @@ def with_kept_hands(logs: DataFrame, out: str = "kept") -> DataFrame:
 def dedupe_hands(logs: DataFrame) -> DataFrame:
     """Hands of each file without reconnection repeats: the smallest hand_pos of
     each (source_file, HandID) stays; NULL HandIDs all stay."""
-    return (
-        with_kept_hands(logs)
-        .select("source_file", F.inline("kept"))
-        .select("source_file", "hand_pos", "HandID", "text")
-    )
+    hands = explode_kept(with_kept_hands(logs), F.col("kept"), "h", ["source_file"])
+    return hands.select("source_file", "h.hand_pos", "h.HandID", "h.text")
 
 
 # ---------------------------------------------------------------- hand headers
@@ -243,12 +241,7 @@ def hand_rows(files: DataFrame, keep=None, carry: tuple[str, ...] = (), only: Co
     hands = F.col("hands") if keep is None else F.filter("hands", keep)
     if only is not None:
         hands = F.when(only, hands)
-    return files.select(
-        "source_file",
-        *[F.col(c) for c in CONTEXT_COLUMNS],
-        *carry,
-        F.explode(hands).alias("h"),
-    ).select(
+    return explode_kept(files, hands, "h", ["source_file", *CONTEXT_COLUMNS, *carry]).select(
         "source_file",
         *CONTEXT_COLUMNS,
         *carry,

@@ -73,3 +73,22 @@ def scan_logs(files: DataFrame, carry: tuple[str, ...] = (), select_names: bool
     return files.select(
         F.col("path").alias("source_file"), decode_log(F.col("content")).alias("text"), *carry, *extra
     )
+
+
+def spread_thin_input(files: DataFrame) -> DataFrame:
+    """Deal the rows of a log table stored in fewer files than the cluster has
+    cores round-robin over all cores.
+
+    Parsing costs far more per byte than moving bytes, and a few container
+    files (or one row group) would otherwise feed a single task.  A folder of
+    many log files already fills every core and is left as it is.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        n_files = len(files.inputFiles())
+    except Exception:
+        n_files = 0
+    if 0 < n_files < cores:
+        return files.repartition(cores)
+    return files

@@ -117,7 +117,7 @@ class IncrementalIngest:
         """Each hand's events from the latest batch that modeled it."""
         parts = self.spark.read.schema(_with_batch(FACT)).parquet(self.layout.fact)
         latest = parts.groupBy("TournID", "HandID").agg(F.max("batch").alias("batch"))
-        return parts.join(latest, ["TournID", "HandID", "batch"], "left_semi").drop("batch")
+        return parts.join(latest, ["TournID", "HandID", "batch"], "left_semi").select(*FACT.fieldNames())
 
     # -- writing -----------------------------------------------------------
 
@@ -146,6 +146,7 @@ class IncrementalIngest:
     def process_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of deliveries (``path, arrived_at, content``)."""
         batch = batch_id + 1
+        deliveries = deliveries.repartition(self.spark.sparkContext.defaultParallelism)
         files = file_frame(
             scan_logs(deliveries, carry=("arrived_at",), select_names=False), carry=("arrived_at", "name_ok")
         )
