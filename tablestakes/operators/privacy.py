@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablestakes.functions.arrays import explode_kept
 from tablestakes.functions.hashing import ALGORITHMS, generate_salt, pseudonym
 from tablestakes.operators.joins import sized_side
 from tablestakes.schemas import TIME_COLUMNS
@@ -92,35 +93,71 @@ def treatment(column: str, mode: str) -> str:
     return "kept"
 
 
+def _values_long(rel: DataFrame, cols: list[str]) -> DataFrame:
+    """``column_name, v``: every non-NULL value of ``cols`` as text, one row each."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
+    long = explode_kept(rel, pairs, "_p", [])
+    return long.select("_p.column_name", "_p.v").where(F.col("v").isNotNull())
+
+
+def distinct_counts(rel: DataFrame, cols: list[str]) -> DataFrame:
+    """Exact distinct non-NULL values per column: ``column_name, n``.
+
+    Duplicates collapse map-side; each column's distinct values are counted
+    once, in one pass over the table."""
+    long = _values_long(rel, cols)
+    return long.distinct().groupBy("column_name").agg(F.count("*").cast("double").alias("n"))
+
+
+# Estimates below this are recounted exactly (far above 1,000 at 1% error).
+EXACT_BELOW = 5000
+
+
+def distinct_estimates(rel: DataFrame, cols: list[str]) -> DataFrame:
+    """Estimated distinct non-NULL values per column: ``column_name, n``.
+
+    One HyperLogLog++ sketch (1% standard error) per column is built map-side,
+    so only sketches cross the network, whatever the table's size.  Columns
+    estimated below ``EXACT_BELOW`` are recounted exactly, so counts under a
+    thousand are always exact."""
+    long = _values_long(rel, cols)
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("v", 0.01).cast("double").alias("n"))
+    small = sized_side(est.where(F.col("n") < EXACT_BELOW).select("column_name"))
+    exact = (
+        long.join(small, "column_name", "left_semi")
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count("*").cast("double").alias("exact"))
+    )
+    return est.join(exact, "column_name", "left").select("column_name", F.coalesce("exact", "n").alias("n"))
+
+
 def release_manifest(
     clear: dict[str, DataFrame], released: dict[str, DataFrame], mode: str, salt_origin: str, exact: bool = True
 ) -> DataFrame:
     """One row per column of each clear table: treatment and the number of
     distinct non-NULL values left in the released column (NULL if dropped).
 
-    ``exact=False`` estimates the counts with HyperLogLog++ (1% standard
-    error) and recounts exactly every column whose estimate is small, so
-    counts below a thousand are always exact.  The salt never appears.
+    ``exact=False`` gives estimates (``distinct_estimate``) for very large
+    releases.  The salt never appears.
     """
+    spark = next(iter(clear.values())).sparkSession
     parts = []
     for name, table in clear.items():
         rel = released[name]
         kept = [c for c in table.columns if c in rel.columns]
-        if exact:
-            counts = rel.agg(*[F.count_distinct(c).cast("double").alias(c) for c in kept])
-        else:
-            counts = _estimated_distinct(rel, kept)
-        pairs = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.lit(treatment(c, mode)).alias("treatment"),
-                    (F.col(f"`{c}`") if c in kept else F.lit(None).cast("double")).alias("n"),
-                )
-                for c in table.columns
-            ]
+        counts = distinct_counts(rel, kept) if exact else distinct_estimates(rel, kept)
+        columns = spark.createDataFrame(
+            [(c, treatment(c, mode), i) for i, c in enumerate(table.columns)], "column_name string, treatment string, pos int"
         )
-        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(pairs)))
+        part = columns.join(counts, "column_name", "left").select(
+            F.lit(name).alias("table_name"),
+            "column_name",
+            "treatment",
+            F.when(F.col("treatment") != "dropped", F.coalesce("n", F.lit(0.0))).alias("n"),
+            "pos",
+        )
+        parts.append(part)
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
@@ -136,18 +173,6 @@ def release_manifest(
     )
 
 
-# Estimates below this are recounted exactly (far above 1,000 at 1% error).
-EXACT_BELOW = 5000
-
-
-def _estimated_distinct(rel: DataFrame, cols: list[str]) -> DataFrame:
-    est = rel.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] < EXACT_BELOW]
-    exact = rel.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else {}
-    values = {c: float(exact[c]) if c in small else float(est[c]) for c in cols}
-    return rel.sparkSession.range(1).select(*[F.lit(values[c]).cast("double").alias(c) for c in cols])
-
-
 # Reference SQL (DuckDB, over a view named player_hands) for pseudonymizing players with salt 'salt'.
 PSEUDONYMIZE_SQL = """
 SELECT DISTINCT Player, substr(sha256('salt' || Player), 1, 16) AS Pseudonym

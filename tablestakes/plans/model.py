@@ -80,13 +80,20 @@ def share_star_schema(
     or times.  The manifest is written after the data.
     """
     salt, origin = check_release(mode, salt, algorithm)
-    released, manifest = shared_star_schema(player_hands, mode, salt, origin, algorithm)
+    clear = {k: v for k, v in star_schema(player_hands).items() if k in SHARED_TABLES}
+    owners = owners_of(modelable(player_hands)) if mode == "keep-owner" else None
     counts = []
-    for name, df in released.items():
-        order = [c for c in ("TournID", "HandID", "Player", "ActionOrder") if c in df.columns]
+    written = {}
+    for name, df in clear.items():
+        released = anonymize_table(df, salt, mode, owners, algorithm)
+        order = [c for c in ("TournID", "HandID", "Player", "ActionOrder") if c in released.columns]
         path = f"{destination}/{name}"
-        df.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
-        counts.append((name, _count_written(spark, path)))
+        released.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
+        counts.append((name, written[name].count()))
+    # The manifest reads the written tables; only the clear tables' column
+    # lists are taken from the plans.
+    manifest = release_manifest(clear, written, mode, origin)
     manifest.write.mode("errorifexists").parquet(f"{destination}/manifest")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
