@@ -17,3 +17,22 @@ def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.count()
     return F.broadcast(kept) if n <= max_rows else kept
+
+
+class HeldSides:
+    """``sized_side`` for a bounded unit of work (one micro-batch): every side
+    it persists is released by ``release()``."""
+
+    def __init__(self, max_rows: int = DEFAULT_BROADCAST_ROWS):
+        self.max_rows = max_rows
+        self._held: list[DataFrame] = []
+
+    def side(self, df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return F.broadcast(kept) if kept.count() <= self.max_rows else kept
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()

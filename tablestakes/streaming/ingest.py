@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,7 @@ from tablestakes.operators import dimensions as dims
 from tablestakes.operators.events import with_numeric_ids
 from tablestakes.operators.extract import player_rows
 from tablestakes.operators.hands import file_frame, hand_rows
-from tablestakes.operators.joins import sized_side
+from tablestakes.operators.joins import HeldSides
 from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.operators.validate import quarantine_hands
 from tablestakes.schemas import FACT, LOG_DROPS, PLAYER_HANDS, PLAYER_HANDS_COLUMNS
@@ -124,7 +125,7 @@ class IncrementalIngest:
     def _write(self, df: DataFrame, path: str, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
-    def _write_model(self, rows: DataFrame, changed_hands: DataFrame | None, batch: int) -> None:
+    def _write_model(self, rows: DataFrame, changed_hands: DataFrame | None, batch: int, sides: HeldSides | None = None) -> None:
         """Dimension parts of ``rows`` and the fact of the changed hands."""
         digits = with_numeric_ids(rows)
         self._write(dims.dim_tournament_parts(digits), self.layout.dim_tournament, batch)
@@ -133,7 +134,7 @@ class IncrementalIngest:
         if changed_hands is None:
             fact = build_fact_player_action(rows)
         else:
-            hands = sized_side(changed_hands)
+            hands = sides.side(changed_hands)
             model_rows = with_numeric_ids(self.sink(before=batch + 1)).join(hands, ["TournID", "HandID"], "left_semi")
             fact = build_fact_player_action(model_rows.withColumns({c: F.col(c).cast("string") for c in ("TournID", "HandID")}))
         self._write(fact.sortWithinPartitions("TournID", "HandID", "ActionOrder"), self.layout.fact, batch)
@@ -147,19 +148,28 @@ class IncrementalIngest:
         """Handle one micro-batch of deliveries (``path, arrived_at, content``)."""
         batch = batch_id + 1
         deliveries = deliveries.repartition(self.spark.sparkContext.defaultParallelism)
+        # A micro-batch is bounded by the trigger, so its parsed deliveries are
+        # kept for the batch's several actions and released at the end.
         files = file_frame(
             scan_logs(deliveries, carry=("arrived_at",), select_names=False), carry=("arrived_at", "name_ok")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        sides = HeldSides()
+        try:
+            self._process_files(files, batch, sides)
+        finally:
+            sides.release()
+            files.unpersist()
+
+    def _process_files(self, files: DataFrame, batch: int, sides: HeldSides) -> None:
         ok = F.col("name_ok") & (F.col("n_hands") > 0) & ~F.col("rejected")
         hands = hand_rows(files, carry=("arrived_at",), only=ok)
 
         # Earliest delivery of each hand within the batch.
         firsts = hands.groupBy(*HAND_KEY).agg(F.min(F.struct("arrived_at", "source_file")).alias("_first"))
         firsts = firsts.select(*HAND_KEY, F.col("_first.source_file").alias("source_file"))
-        candidates = sized_side(firsts.select(*HAND_KEY).distinct())
+        candidates = sides.side(firsts.select(*HAND_KEY).distinct())
         present = self.sink(before=batch).select(*HAND_KEY).join(candidates, HAND_KEY, "left_semi").distinct()
-        winners = firsts.join(sized_side(present), HAND_KEY, "left_anti")
-        winners = sized_side(winners)
+        winners = sides.side(firsts.join(sides.side(present), HAND_KEY, "left_anti"))
 
         rows = player_rows(hands.join(winners, ["source_file", *HAND_KEY], "left_semi"))
         added = rows.select(*PLAYER_HANDS_COLUMNS)
@@ -186,14 +196,14 @@ class IncrementalIngest:
         self._write(quarantine_hands(files), self.layout.quarantine, batch)
 
         written = self.spark.read.parquet(f"{self.layout.added}/batch={batch}")
-        changed = self._changed_hands(written, batch)
-        self._write_model(written, changed, batch)
+        changed = self._changed_hands(written, batch, sides)
+        self._write_model(written, changed, batch, sides)
 
-    def _changed_hands(self, added: DataFrame, batch: int) -> DataFrame:
+    def _changed_hands(self, added: DataFrame, batch: int, sides: HeldSides) -> DataFrame:
         """Hands (numeric TournID, HandID) whose kept copy is new: the hand is new
         to the sink, or an added copy has a smaller Owner than any before."""
         new = with_numeric_ids(added).groupBy("TournID", "HandID").agg(F.min("Owner").alias("_new"))
-        keys = sized_side(new.select("TournID", "HandID"))
+        keys = sides.side(new.select("TournID", "HandID"))
         before = (
             with_numeric_ids(self.sink(before=batch))
             .join(keys, ["TournID", "HandID"], "left_semi")

@@ -21,7 +21,9 @@ def _rows(df):
 def _stage(tables, src, groups):
     """Write the deliveries of log_drops into ``src`` as ``groups`` files, in arrival order."""
     drops = pq.read_table(f"{tables}/log_drops.parquet").to_pandas().sort_values(["arrived_at", "path"])
-    for n, part in enumerate(np.array_split(drops, groups)):
+    bounds = np.linspace(0, len(drops), groups + 1).astype(int)
+    for n in range(groups):
+        part = drops.iloc[bounds[n] : bounds[n + 1]]
         pq.write_table(pa.Table.from_pandas(part, preserve_index=False), f"{src}/d{n:03d}.parquet")
 
 
