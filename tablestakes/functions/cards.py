@@ -10,7 +10,8 @@ a mask widened so that the ace also plays low.  The first true test wins:
 5 straight, 4 three of a kind, 3 two pair, 2 one pair, else 1 high card.
 
 Kickers are ignored; cards are assumed distinct.  The masks are added as
-columns in stages so that each is computed once and referenced by name.
+columns in stages so that each is computed once and referenced by name, and
+they are computed only where the score is wanted.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ SUITS = "shdc"
 ROYAL_MASK = 0x1F00  # ten to ace
 
 
-def _card_bit_sql(card: str, suit: str) -> str:
-    rank_pos = f"instr('{RANKS}', substr({card}, 1, 1))"
-    ok = f"{card} IS NOT NULL AND length({card}) = 2 AND {rank_pos} > 0 AND substr({card}, 2, 1) = '{suit}'"
-    return f"CASE WHEN {ok} THEN shiftleft(1, {rank_pos} - 1) ELSE 0 END"
+def _card_bit_sql(card: str) -> str:
+    """The card's bit in a 52-bit mask: 13 rank bits per suit, suits in SUITS order."""
+    rank = f"instr('{RANKS}', substr({card}, 1, 1))"
+    suit = f"instr('{SUITS}', substr({card}, 2, 1))"
+    ok = f"{card} IS NOT NULL AND length({card}) = 2 AND {rank} > 0 AND {suit} > 0"
+    return f"CASE WHEN {ok} THEN shiftleft(CAST(1 AS BIGINT), {rank} - 1 + 13 * ({suit} - 1)) ELSE CAST(0 AS BIGINT) END"
 
 
 def _or(parts: list[str]) -> str:
@@ -53,7 +56,14 @@ def with_category_score(df: DataFrame, cards: list[str], out: str, when: str | N
     p = f"_{out}_"
     cols = [f"`{c}`" for c in cards]
     names = [f"{p}{s}" for s in SUITS]
-    df = df.withColumns({n: F.expr(_or([_card_bit_sql(c, s) for c in cols])) for n, s in zip(names, SUITS)})
+    # One 52-bit mask per holding, then the four 13-bit suit masks from it.
+    mask = " | ".join(_card_bit_sql(c) for c in cols)
+    if when is not None:
+        mask = f"CASE WHEN {when} THEN {mask} ELSE CAST(0 AS BIGINT) END"
+    df = df.withColumn(f"{p}all", F.expr(f"({mask})"))
+    df = df.withColumns(
+        {n: F.expr(f"CAST(shiftright({p}all, {13 * k}) & 8191 AS INT)") for k, n in enumerate(names)}
+    )
     m = names
     pairs = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
     triples = [(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3)]
@@ -81,7 +91,7 @@ def with_category_score(df: DataFrame, cards: list[str], out: str, when: str | N
         ELSE 1 END AS BIGINT)"""
     if when is not None:
         score = f"CASE WHEN {when} THEN {score} END"
-    return df.withColumn(out, F.expr(score)).drop(*names, any_, ge2, ge3, ge4, f)
+    return df.withColumn(out, F.expr(score)).drop(f"{p}all", *names, any_, ge2, ge3, ge4, f)
 
 
 def combination_name(score: Column) -> Column:

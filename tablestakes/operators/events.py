@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestakes.functions.arrays import explode_kept, first_per_key, set_at
+from tablestakes.functions.cards import with_holding_score
 from tablestakes.schemas import BETTING_VERBS, ROUNDS
 from tablestakes.sources.tables import modelable
 
@@ -202,10 +203,12 @@ def _replay(events: Column, n_players: Column) -> Column:
         is_add = a.isin(*ADDING_VERBS)
         is_raise = a.isin(*RAISING_VERBS)
         ok = ~((is_ante | is_add | is_raise) & x.isNull())
+        # Folds and checks (and unreadable amounts) leave the arrays as they are.
+        moves = ok & (is_ante | is_add | is_raise)
         total = F.when(is_ante, c).when(is_add, c + x).when(is_raise, level + x).otherwise(c)
         added = F.when(is_ante | is_add, x).when(is_raise, total - c).otherwise(F.lit(0.0))
         ante = F.when(ok & is_ante, set_at(s["ante"], idx, x)).otherwise(s["ante"])
-        cum = F.when(ok, set_at(s["cum"], idx, F.get(s["cum"], idx) + added)).otherwise(s["cum"])
+        cum = F.when(moves, set_at(s["cum"], idx, F.get(s["cum"], idx) + added)).otherwise(s["cum"])
         pot = F.when(ok, s["pot"] + added).otherwise(s["pot"])
         total_value = total + F.when(e["round_no"] == 0, F.get(ante, idx)).otherwise(F.lit(0.0))
         row = F.struct(
@@ -217,7 +220,7 @@ def _replay(events: Column, n_players: Column) -> Column:
         return F.struct(
             e["round_no"].alias("rnd"),
             F.when(ok, F.greatest(level, total)).otherwise(level).alias("level"),
-            F.when(ok, set_at(committed, idx, total)).otherwise(committed).alias("committed"),
+            F.when(moves & ~is_ante, set_at(committed, idx, total)).otherwise(committed).alias("committed"),
             ante.alias("ante"),
             cum.alias("cum"),
             pot.alias("pot"),
@@ -239,49 +242,80 @@ def _lead(players: Column) -> Column:
 
 def explode_events(hands: DataFrame, per_owner: bool = False) -> DataFrame:
     """One row per event with its order, amounts, player attributes and the
-    hand's owner, owner cards and boards."""
+    hand's owner, owner cards and boards.
+
+    The zipped (event, replay) pairs are exploded as they are; the event
+    columns are then one generated projection that reads the acting player's
+    attributes by index from the hand's ``players``, sharing the lookup."""
     keys = HAND
     rounds = F.array(*[F.lit(r) for r in ROUNDS])
-
-    def row(z: Column, k: Column) -> Column:
-        e, r = z["events"], z["replay"]
-        p = F.get(F.col("players"), e["player_idx"])
-        stack = F.when(r["AddedValue"].isNotNull(), p["Stack"] - r["cum_player"])
-        return F.struct(
-            (k + 1).cast("bigint").alias("ActionOrder"),
-            F.element_at(rounds, e["round_no"] + 1).alias("Round"),
-            p["Player"].alias("Player"),
-            p["Seat"].alias("Seat"),
-            p["Position"].alias("Position"),
-            stack.alias("Stack"),
-            p["PostedAnte"].alias("PostedAnte"),
-            p["PostedBlind"].alias("PostedBlind"),
-            e["Action"].alias("Action"),
-            e["ActionIndex"].alias("ActionIndex"),
-            e["Amount"].alias("Amount"),
-            r["AddedValue"].alias("AddedValue"),
-            r["TotalValue"].alias("TotalValue"),
-            r["TotalPot"].alias("TotalPot"),
-            F.get(p["RevealedCards"], 0).alias("RevealedC1"),
-            F.get(p["RevealedCards"], 1).alias("RevealedC2"),
-            p["CardCombination"].alias("RevealedPokerHand"),
-            p["Result"].alias("Result"),
-            p["Balance"].alias("Balance"),
-        )
-
-    lead = _lead(F.col("players"))
-    owner = F.col("Owner") if per_owner else lead["Owner"]
+    hands = with_owner_round_scores(hands.withColumn("_lead", _lead(F.col("players"))))
+    owner = F.col("Owner") if per_owner else F.col("_lead.Owner")
     heads = [
         owner.alias("Owner"),
         *keys,
-        F.get(lead["OwnersHand"], 0).alias("OwnerC1"),
-        F.get(lead["OwnersHand"], 1).alias("OwnerC2"),
-        lead["BoardFlop"].alias("_flop"),
-        lead["BoardTurn"].alias("_turn"),
-        lead["BoardRiver"].alias("_river"),
+        F.get(F.col("_lead.OwnersHand"), 0).alias("OwnerC1"),
+        F.get(F.col("_lead.OwnersHand"), 1).alias("OwnerC2"),
+        F.col("_lead.BoardFlop").alias("_flop"),
+        F.col("_lead.BoardTurn").alias("_turn"),
+        F.col("_lead.BoardRiver").alias("_river"),
+        "_owner_scores",
+        "players",
     ]
-    events = explode_kept(hands, F.transform(F.arrays_zip("events", "replay"), row), "_e", heads)
-    return events.select("Owner", *keys, "OwnerC1", "OwnerC2", "_flop", "_turn", "_river", "_e.*")
+    zipped = F.arrays_zip("events", "replay")
+    ev = hands.select(*heads, F.posexplode_outer(zipped).alias("_k", "_z")).where(F.col("_z").isNotNull())
+    e, r = F.col("_z.events"), F.col("_z.replay")
+    p = F.get(F.col("players"), e["player_idx"])
+    events = ev.select(
+        "Owner",
+        *keys,
+        "OwnerC1",
+        "OwnerC2",
+        "_flop",
+        "_turn",
+        "_river",
+        "_owner_scores",
+        (F.col("_k") + 1).cast("bigint").alias("ActionOrder"),
+        F.element_at(rounds, e["round_no"] + 1).alias("Round"),
+        p["Player"].alias("Player"),
+        p["Seat"].alias("Seat"),
+        p["Position"].alias("Position"),
+        F.when(r["AddedValue"].isNotNull(), p["Stack"] - r["cum_player"]).alias("Stack"),
+        p["PostedAnte"].alias("PostedAnte"),
+        p["PostedBlind"].alias("PostedBlind"),
+        e["Action"].alias("Action"),
+        e["ActionIndex"].alias("ActionIndex"),
+        e["Amount"].alias("Amount"),
+        r["AddedValue"].alias("AddedValue"),
+        r["TotalValue"].alias("TotalValue"),
+        r["TotalPot"].alias("TotalPot"),
+        F.get(p["RevealedCards"], 0).alias("RevealedC1"),
+        F.get(p["RevealedCards"], 1).alias("RevealedC2"),
+        p["CardCombination"].alias("RevealedPokerHand"),
+        p["Result"].alias("Result"),
+        p["Balance"].alias("Balance"),
+    )
+    return with_visible_board(events)
+
+
+def with_owner_round_scores(hands: DataFrame) -> DataFrame:
+    """Add ``_owner_scores``: the owner's hand category on each round's visible
+    board (preflop, flop, turn, river), computed once per hand rather than per
+    event.  ``hands`` carries the reference row in ``_lead``."""
+    cards = {
+        "_o1": F.get(F.col("_lead.OwnersHand"), 0),
+        "_o2": F.get(F.col("_lead.OwnersHand"), 1),
+        **{f"_f{k}": F.get(F.col("_lead.BoardFlop"), k) for k in range(3)},
+        **{f"_t{k}": F.get(F.col("_lead.BoardTurn"), k) for k in range(4)},
+        **{f"_r{k}": F.get(F.col("_lead.BoardRiver"), k) for k in range(5)},
+    }
+    df = hands.withColumns(cards)
+    boards = {0: [], 1: [f"_f{k}" for k in range(3)], 2: [f"_t{k}" for k in range(4)], 3: [f"_r{k}" for k in range(5)]}
+    for r, board in boards.items():
+        df = with_holding_score(df, "_o1", "_o2", board, f"_os{r}")
+    return df.withColumn("_owner_scores", F.array(*[F.col(f"_os{r}") for r in range(4)])).drop(
+        *cards, *[f"_os{r}" for r in range(4)]
+    )
 
 
 def with_visible_board(events: DataFrame) -> DataFrame:
@@ -297,7 +331,7 @@ def with_visible_board(events: DataFrame) -> DataFrame:
 def model_events(player_hands: DataFrame, per_owner: bool = False) -> DataFrame:
     """The full event table (fact columns plus Amount, without hand strength)."""
     hands = with_replay(with_ordered_events(with_anchors(hand_players(player_hands, per_owner))))
-    return with_visible_board(explode_events(hands, per_owner))
+    return explode_events(hands, per_owner)
 
 
 # Reference SQL (DuckDB, over a view named player_hands): kept rows, one per

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from tablestakes.functions.cards import combination_name, with_holding_score
 from tablestakes.operators.events import model_events
-from tablestakes.schemas import FACT_COLUMNS
+from tablestakes.schemas import FACT_COLUMNS, ROUNDS
 
 
 def with_hand_strength(events: DataFrame) -> DataFrame:
     """Add OwnerCombination(Score) and RevealedCombination(Score) from the hole
     cards and the event's visible board; NULL unless both hole cards are known."""
     board = [f"BoardC{k}" for k in range(1, 6)]
-    df = with_holding_score(events, "OwnerC1", "OwnerC2", board, "OwnerCombinationScore")
+    rounds = F.array(*[F.lit(r) for r in ROUNDS])
+    round_no = F.array_position(rounds, F.col("Round")).cast("int") - 1
+    if "_owner_scores" in events.columns:
+        # Computed once per hand and round before the events were exploded.
+        df = events.withColumn("OwnerCombinationScore", F.get(F.col("_owner_scores"), round_no)).drop("_owner_scores")
+    else:
+        df = with_holding_score(events, "OwnerC1", "OwnerC2", board, "OwnerCombinationScore")
     df = with_holding_score(df, "RevealedC1", "RevealedC2", board, "RevealedCombinationScore")
     return df.withColumn("OwnerCombination", combination_name(F.col("OwnerCombinationScore"))).withColumn(
         "RevealedCombination", combination_name(F.col("RevealedCombinationScore"))
