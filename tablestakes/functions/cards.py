@@ -47,51 +47,62 @@ def _is_run(m: str) -> str:
     return _and([f"shiftright({w}, {k})" for k in range(5)]) + " != 0"
 
 
-def with_category_score(df: DataFrame, cards: list[str], out: str, when: str | None = None) -> DataFrame:
-    """Add ``out``: score 1..10 of the best category among the card columns
-    ``cards`` (NULL cards skipped), NULL where the SQL condition ``when`` is false.
-
-    The masks are written as SQL text and parsed once per stage, which keeps
-    plan building cheap for these wide expressions."""
-    p = f"_{out}_"
-    cols = [f"`{c}`" for c in cards]
-    names = [f"{p}{s}" for s in SUITS]
-    # One 52-bit mask per holding, then the four 13-bit suit masks from it.
-    mask = " | ".join(_card_bit_sql(c) for c in cols)
-    if when is not None:
-        mask = f"CASE WHEN {when} THEN {mask} ELSE CAST(0 AS BIGINT) END"
-    df = df.withColumn(f"{p}all", F.expr(f"({mask})"))
-    df = df.withColumns(
-        {n: F.expr(f"CAST(shiftright({p}all, {13 * k}) & 8191 AS INT)") for k, n in enumerate(names)}
-    )
-    m = names
+def with_category_scores(df: DataFrame, specs: list[tuple[list[str], str, str | None]]) -> DataFrame:
+    """Add one score column per ``(cards, out, when)`` spec: the 1..10 category
+    of the best hand among the card columns ``cards`` (NULL cards skipped),
+    NULL where the SQL condition ``when`` is false.
+
+    The masks are written as SQL text and added in four stages shared by all
+    specs, which keeps plan building cheap for these wide expressions."""
+    stage1, stage2, stage3, final, temp = {}, {}, {}, {}, []
     pairs = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
     triples = [(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3)]
-    five_plus = " + ".join(f"CASE WHEN bit_count({x}) >= 5 THEN {x} ELSE 0 END" for x in m)
-    df = df.withColumns(
-        {
-            f"{p}any": F.expr(_or(m)),
-            f"{p}ge2": F.expr(_or([f"({m[i]} & {m[j]})" for i, j in pairs])),
-            f"{p}ge3": F.expr(_or([_and([m[i] for i in t]) for t in triples])),
-            f"{p}ge4": F.expr(_and(m)),
-            f"{p}f": F.expr(f"({five_plus})"),
-        }
-    )
-    any_, ge2, ge3, ge4, f = (f"{p}{k}" for k in ("any", "ge2", "ge3", "ge4", "f"))
-    score = f"""CAST(CASE
-        WHEN ({f} & {ROYAL_MASK}) = {ROYAL_MASK} THEN 10
-        WHEN {f} != 0 AND {_is_run(f)} THEN 9
-        WHEN {ge4} != 0 THEN 8
-        WHEN {ge3} != 0 AND bit_count({ge2}) >= 2 THEN 7
-        WHEN {f} != 0 THEN 6
-        WHEN {_is_run(any_)} THEN 5
-        WHEN {ge3} != 0 THEN 4
-        WHEN bit_count({ge2}) >= 2 THEN 3
-        WHEN {ge2} != 0 THEN 2
-        ELSE 1 END AS BIGINT)"""
-    if when is not None:
-        score = f"CASE WHEN {when} THEN {score} END"
-    return df.withColumn(out, F.expr(score)).drop(f"{p}all", *names, any_, ge2, ge3, ge4, f)
+    for cards, out, when in specs:
+        p = f"_{out}_"
+        cols = [f"`{c}`" for c in cards]
+        names = [f"{p}{s}" for s in SUITS]
+        # One 52-bit mask per holding, then the four 13-bit suit masks from it.
+        mask = " | ".join(_card_bit_sql(c) for c in cols)
+        if when is not None:
+            mask = f"CASE WHEN {when} THEN {mask} ELSE CAST(0 AS BIGINT) END"
+        stage1[f"{p}all"] = f"({mask})"
+        for k, n in enumerate(names):
+            stage2[n] = f"CAST(shiftright({p}all, {13 * k}) & 8191 AS INT)"
+        m = names
+        five_plus = " + ".join(f"CASE WHEN bit_count({x}) >= 5 THEN {x} ELSE 0 END" for x in m)
+        stage3.update(
+            {
+                f"{p}any": _or(m),
+                f"{p}ge2": _or([f"({m[i]} & {m[j]})" for i, j in pairs]),
+                f"{p}ge3": _or([_and([m[i] for i in t]) for t in triples]),
+                f"{p}ge4": _and(m),
+                f"{p}f": f"({five_plus})",
+            }
+        )
+        any_, ge2, ge3, ge4, f = (f"{p}{k}" for k in ("any", "ge2", "ge3", "ge4", "f"))
+        score = f"""CAST(CASE
+            WHEN ({f} & {ROYAL_MASK}) = {ROYAL_MASK} THEN 10
+            WHEN {f} != 0 AND {_is_run(f)} THEN 9
+            WHEN {ge4} != 0 THEN 8
+            WHEN {ge3} != 0 AND bit_count({ge2}) >= 2 THEN 7
+            WHEN {f} != 0 THEN 6
+            WHEN {_is_run(any_)} THEN 5
+            WHEN {ge3} != 0 THEN 4
+            WHEN bit_count({ge2}) >= 2 THEN 3
+            WHEN {ge2} != 0 THEN 2
+            ELSE 1 END AS BIGINT)"""
+        if when is not None:
+            score = f"CASE WHEN {when} THEN {score} END"
+        final[out] = score
+        temp += [f"{p}all", *names, any_, ge2, ge3, ge4, f]
+    for stage in (stage1, stage2, stage3, final):
+        df = df.withColumns({k: F.expr(v) for k, v in stage.items()})
+    return df.drop(*temp)
+
+
+def with_category_score(df: DataFrame, cards: list[str], out: str, when: str | None = None) -> DataFrame:
+    """One score column; see ``with_category_scores``."""
+    return with_category_scores(df, [(cards, out, when)])
 
 
 def combination_name(score: Column) -> Column:
@@ -100,7 +111,11 @@ def combination_name(score: Column) -> Column:
     return F.when(score.isNotNull(), F.element_at(names, score.cast("int")))
 
 
+def holding_spec(hole1: str, hole2: str, board: list[str], out: str) -> tuple[list[str], str, str]:
+    """A score spec for two hole cards plus a board; NULL unless both hole cards are known."""
+    return [hole1, hole2, *board], out, f"`{hole1}` IS NOT NULL AND `{hole2}` IS NOT NULL"
+
+
 def with_holding_score(df: DataFrame, hole1: str, hole2: str, board: list[str], out: str) -> DataFrame:
     """Category of two hole cards plus the board; NULL unless both hole cards are known."""
-    known = f"`{hole1}` IS NOT NULL AND `{hole2}` IS NOT NULL"
-    return with_category_score(df, [hole1, hole2, *board], out, known)
+    return with_category_scores(df, [holding_spec(hole1, hole2, board, out)])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestakes.functions.arrays import explode_kept, first_per_key, set_at
-from tablestakes.functions.cards import with_holding_score
+from tablestakes.functions.cards import holding_spec, with_category_scores
 from tablestakes.schemas import BETTING_VERBS, ROUNDS
 from tablestakes.sources.tables import modelable
 
@@ -67,12 +67,9 @@ def hand_key(per_owner: bool) -> list[str]:
 
 def with_numeric_ids(df: DataFrame) -> DataFrame:
     """Digit-only rows with TournID and HandID as 64-bit integers."""
-    return (
-        modelable(df)
-        .withColumn("TournID", F.col("TournID").try_cast("bigint"))
-        .withColumn("HandID", F.col("HandID").try_cast("bigint"))
-        .where(F.col("TournID").isNotNull() & F.col("HandID").isNotNull())
-    )
+    ids = {"TournID": F.col("TournID").try_cast("bigint"), "HandID": F.col("HandID").try_cast("bigint")}
+    out = modelable(df).withColumns(ids)
+    return out.where(F.col("TournID").isNotNull() & F.col("HandID").isNotNull())
 
 
 def dedupe_player_hands(player_hands: DataFrame) -> DataFrame:
@@ -311,8 +308,7 @@ def with_owner_round_scores(hands: DataFrame) -> DataFrame:
     }
     df = hands.withColumns(cards)
     boards = {0: [], 1: [f"_f{k}" for k in range(3)], 2: [f"_t{k}" for k in range(4)], 3: [f"_r{k}" for k in range(5)]}
-    for r, board in boards.items():
-        df = with_holding_score(df, "_o1", "_o2", board, f"_os{r}")
+    df = with_category_scores(df, [holding_spec("_o1", "_o2", board, f"_os{r}") for r, board in boards.items()])
     return df.withColumn("_owner_scores", F.array(*[F.col(f"_os{r}") for r in range(4)])).drop(
         *cards, *[f"_os{r}" for r in range(4)]
     )

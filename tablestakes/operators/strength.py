@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestakes.functions.cards import combination_name, with_holding_score
+from tablestakes.functions.cards import combination_name, holding_spec, with_category_scores
 from tablestakes.operators.events import model_events
 from tablestakes.schemas import FACT_COLUMNS, ROUNDS
 
@@ -16,14 +16,19 @@ def with_hand_strength(events: DataFrame) -> DataFrame:
     board = [f"BoardC{k}" for k in range(1, 6)]
     rounds = F.array(*[F.lit(r) for r in ROUNDS])
     round_no = F.array_position(rounds, F.col("Round")).cast("int") - 1
+    specs = [holding_spec("RevealedC1", "RevealedC2", board, "RevealedCombinationScore")]
     if "_owner_scores" in events.columns:
         # Computed once per hand and round before the events were exploded.
         df = events.withColumn("OwnerCombinationScore", F.get(F.col("_owner_scores"), round_no)).drop("_owner_scores")
     else:
-        df = with_holding_score(events, "OwnerC1", "OwnerC2", board, "OwnerCombinationScore")
-    df = with_holding_score(df, "RevealedC1", "RevealedC2", board, "RevealedCombinationScore")
-    return df.withColumn("OwnerCombination", combination_name(F.col("OwnerCombinationScore"))).withColumn(
-        "RevealedCombination", combination_name(F.col("RevealedCombinationScore"))
+        df = events
+        specs.append(holding_spec("OwnerC1", "OwnerC2", board, "OwnerCombinationScore"))
+    df = with_category_scores(df, specs)
+    return df.withColumns(
+        {
+            "OwnerCombination": combination_name(F.col("OwnerCombinationScore")),
+            "RevealedCombination": combination_name(F.col("RevealedCombinationScore")),
+        }
     )
 
 
