@@ -9,7 +9,6 @@ is written sorted within files by hand and ActionOrder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablestakes.operators.dimensions import build_dim_final_rank, build_dim_hand, build_dim_tournament
 from tablestakes.operators.privacy import anonymize_table, check_release, owners_of, release_manifest
@@ -103,5 +102,3 @@ def row_counts(spark: SparkSession, destination: str, tables: tuple[str, ...] =
     rows = [(t, _count_written(spark, f"{destination}/{t}")) for t in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
-
-__all__ = ["STAR_TABLES", "star_schema", "write_star_schema", "share_star_schema", "shared_star_schema", "row_counts", "F"]

@@ -1,11 +1,6 @@
 """Hand histories written for the tests.  All names, amounts and cards are
 made up for the tests."""
 
-HEADER = (
-    "PokerStars Hand #{hid}: Tournament #{tid}, $2.70+$0.30 USD Hold'em No Limit - Level IV (25/50)"
-    " - 2024/01/09 20:05:00 BRT [2024/01/09 18:05:00 ET]"
-)
-
 # Antes, a partial all-in ante, a prefix nickname (Ann / Anna), a side pot,
 # an uncalled bet and a finish.
 SAMPLE_HAND = """PokerStars Hand #900001: Tournament #5001, $2.70+$0.30 USD Hold'em No Limit - Level IV (25/50) - 2024/01/09 20:05:00 BRT [2024/01/09 18:05:00 ET]
