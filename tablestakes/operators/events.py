@@ -51,10 +51,9 @@ MODEL_FIELDS = [
     "CardCombination",
     "Result",
     "Balance",
-    "TotalPotLog",
-    "PotBreakdown",
-    "UncalledReturned",
 ]
+# Extra per-player fields the pot checks read.
+POT_FIELDS = ["TotalPotLog", "PotBreakdown", "UncalledReturned"]
 ROUND_ARRAYS = ["PreflopAction", "FlopAction", "TurnAction", "RiverAction"]
 ADDING_VERBS = ["posts small blind", "posts big blind", "calls"]
 RAISING_VERBS = ["bets", "raises"]
@@ -86,12 +85,12 @@ def dedupe_player_hands(player_hands: DataFrame) -> DataFrame:
     return out.select(*[F.col(c) if c in ("TournID", "HandID", "Player") else F.col(f"_best.{c}") for c in rows.columns])
 
 
-def hand_players(player_hands: DataFrame, per_owner: bool = False) -> DataFrame:
+def hand_players(player_hands: DataFrame, per_owner: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per hand: key columns and ``players``, the kept player rows
-    (array of structs of ``MODEL_FIELDS``), sorted by Player."""
+    (array of structs of ``MODEL_FIELDS`` plus ``extra``), sorted by Player."""
     keys = hand_key(per_owner)
     rows = with_numeric_ids(player_hands)
-    grouped = rows.groupBy(*keys).agg(F.collect_set(F.struct(*MODEL_FIELDS)).alias("_rows"))
+    grouped = rows.groupBy(*keys).agg(F.collect_set(F.struct(*MODEL_FIELDS, *extra)).alias("_rows"))
     grouped = grouped.withColumn("_sorted", F.array_sort("_rows"))
     return grouped.select(*keys, first_per_key(F.col("_sorted"), "Player").alias("players"))
 
