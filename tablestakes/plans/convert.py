@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablestakes.operators.extract import player_rows
 from tablestakes.operators.hands import file_frame, hand_rows
-from tablestakes.operators.joins import DEFAULT_BROADCAST_ROWS, sized_side
+from tablestakes.operators.joins import DEFAULT_BROADCAST_ROWS, HeldSides
 from tablestakes.operators.validate import file_summary, is_good, ledger, output_assignments, quarantine_hands
 from tablestakes.schemas import PLAYER_HANDS_COLUMNS
 from tablestakes.session import frozen
@@ -40,11 +40,22 @@ class Conversion:
     rows: DataFrame  # converted rows with source_file first and key_date last
     per_hand: bool
 
+    held: tuple = ()  # persisted narrow tables, see release()
+
     @property
     def player_hands(self) -> DataFrame:
         """The converted 45 columns."""
         return self.rows.select(*PLAYER_HANDS_COLUMNS)
 
+    def release(self) -> None:
+        """Drop the persisted per-file summary and loser list once the outputs
+        of this run have been written."""
+        for held in self.held:
+            if isinstance(held, HeldSides):
+                held.release()
+            else:
+                held.unpersist()
+
 
 def convert(
     log_files: DataFrame,
@@ -63,7 +74,8 @@ def convert(
     summary = file_summary(files, per_hand).persist(StorageLevel.MEMORY_AND_DISK)
     assignments = output_assignments(summary, existing_keys)
     book = ledger(summary, assignments, per_hand)
-    losers = sized_side(assignments.where(~F.col("written")).select("source_file"), broadcast_rows)
+    sides = HeldSides(broadcast_rows)
+    losers = sides.side(assignments.where(~F.col("written")).select("source_file"))
 
     if per_hand:
         good = F.filter("hands", is_good)
@@ -79,7 +91,9 @@ def convert(
     )
     hands = hand_rows(convertible, keep=keep, carry=("key_date",), only=eligible)
     rows = player_rows(hands, all_verbs, carry=("key_date",))
-    return Conversion(files, summary, assignments, book, quarantine_hands(files, per_hand), rows, per_hand)
+    conv = Conversion(files, summary, assignments, book, quarantine_hands(files, per_hand), rows, per_hand)
+    conv.held = (summary, sides)
+    return conv
 
 
 def existing_output_keys(spark: SparkSession, table: str) -> DataFrame | None:
@@ -123,4 +137,7 @@ def convert_folder(
 ) -> DataFrame:
     """Whole batch conversion into ``table``, never overwriting an existing output."""
     conv = convert(log_files, per_hand=per_hand, existing_keys=existing_output_keys(spark, table))
-    return write_conversion(conv, table, quarantine, ledger_path)
+    try:
+        return write_conversion(conv, table, quarantine, ledger_path)
+    finally:
+        conv.release()
