@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tablestakes.schemas import PLAYER_HANDS, PLAYER_HANDS_COLUMNS, PLAYER_HANDS_FIELDS
 from pyspark.sql import types as T
 
+from tablestakes.schemas import PLAYER_HANDS, PLAYER_HANDS_FIELDS
+
 
 def _nan_to_null(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
@@ -46,5 +46,3 @@ def unmodelable(df: DataFrame) -> DataFrame:
     """Rows left out of modeling: a TournID or HandID that is not all digits."""
     return df.where(~(digits_only(F.col("TournID")) & digits_only(F.col("HandID"))))
 
-
-__all__ = ["PLAYER_HANDS_COLUMNS", "load_player_hands", "clean_player_hands", "modelable", "unmodelable", "digits_only"]
