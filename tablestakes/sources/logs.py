@@ -49,7 +49,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_log(content: Column) -> Column:
     """Bytes to normalized text: valid UTF-8, no leading BOM, LF line ends."""
     text = F.call_function("make_valid_utf8", content.cast("string"))
-    text = F.regexp_replace(text, "^﻿", "")
+    text = F.regexp_replace(text, "^\\x{FEFF}", "")
     return F.regexp_replace(text, "\r\n?", "\n")
 
 
