@@ -27,8 +27,9 @@ _LOCAL_RX = rf"({MOMENT_RX}) ?([A-Za-z]*)[^\[\]\n]*\[{MOMENT_RX} ET\]"
 
 def parse_moment(m: Column) -> Column:
     """A ``yyyy/MM/dd H:mm:ss`` text as TIMESTAMP_NTZ; NULL when absent or invalid."""
-    parts = [F.regexp_extract(m, _PARTS_RX, i).try_cast("int") for i in range(1, 7)]
-    return F.call_function("try_make_timestamp_ntz", *parts)
+    parts = F.split(m, "[/ :]")
+    fields = [F.get(parts, i).try_cast("int") for i in range(6)]
+    return F.when(m.rlike(_PARTS_RX), F.call_function("try_make_timestamp_ntz", *fields))
 
 
 def eastern_moment(line: Column) -> Column:

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tablestakes.functions import text as tx
 from tablestakes.functions.arrays import explode_kept, posexplode_kept
-from tablestakes.functions.times import hand_start_cet, hand_start_local, hand_timezone
+from tablestakes.functions.times import (
+    eastern_moment,
+    eastern_to_cet,
+    hand_start_cet,
+    hand_start_local,
+    hand_timezone,
+    parse_moment,
+)
 
 _HAND_SPLIT_RX = r"\n(?=PokerStars Hand #)"
 _HAND_ID_RX = r"^PokerStars Hand #(\d+)"
@@ -116,21 +123,23 @@ def seat_line_count(hand: Column) -> Column:
     return F.size(F.filter(header, lambda l: l.rlike(tx.SEAT_RX))).cast("bigint")
 
 
-def context_fields(hand: Column) -> dict[str, Column]:
-    """Tournament fields read from one hand: Modality, TableSize, BuyIn, TournID, Owner."""
-    fl = tx.first_line(hand)
+def context_fields(hand: Column, fl: Column | None = None, sl: Column | None = None) -> dict[str, Column]:
+    """Tournament fields read from one hand: Modality, TableSize, BuyIn, TournID,
+    Owner.  ``fl`` and ``sl`` may pass the hand's first and second line."""
+    fl = tx.first_line(hand) if fl is None else fl
+    sl = tx.second_line(hand) if sl is None else sl
     return {
         "Modality": F.coalesce(tx.extract(fl, _MODALITY_RX), F.lit("Unknown")),
-        "TableSize": tx.extract(tx.second_line(hand), _TABLE_SIZE_RX).try_cast("bigint"),
+        "TableSize": tx.extract(sl, _TABLE_SIZE_RX).try_cast("bigint"),
         "BuyIn": F.coalesce(tx.extract(fl, _BUYIN_RX), F.lit("Unknown")),
         "TournID": F.coalesce(tx.extract(fl, _TOURN_RX), F.lit("Unknown")),
         "Owner": tx.extract(hand, _OWNER_RX),
     }
 
 
-def header_fields(hand: Column) -> dict[str, Column]:
+def header_fields(hand: Column, fl: Column | None = None) -> dict[str, Column]:
     """Per-hand header fields: TableID, Level, Blinds, Ante, OwnersHand, Playing and times."""
-    fl = tx.first_line(hand)
+    fl = tx.first_line(hand) if fl is None else fl
     table_name = F.regexp_extract(hand, _TABLE_NAME_RX, 1)
     blinds = F.when(
         fl.rlike(_BLINDS_RX),
@@ -173,22 +182,37 @@ def hand_problems(h: Column) -> Column:
 
 
 def hand_info(kept: Column) -> Column:
-    """For each kept hand: position, id, text, tournament and header fields, and problems."""
+    """For each kept hand: position, id, text, tournament and header fields, and problems.
 
-    def info(k: Column) -> Column:
-        ctx = context_fields(k["text"])
-        hdr = header_fields(k["text"])
-        base = F.struct(
+    Lambdas share no subexpressions, so the work is staged: the first pass cuts
+    each hand's first lines and parses its moments once, the next passes read
+    those struct fields."""
+
+    def cut(k: Column) -> Column:
+        fl = tx.first_line(k["text"])
+        return F.struct(
             k["hand_pos"].alias("hand_pos"),
             k["HandID"].alias("HandID"),
             k["text"].alias("text"),
-            *[c.alias(n) for n, c in ctx.items()],
-            *[c.alias(n) for n, c in hdr.items()],
+            fl.alias("fl"),
+            tx.second_line(k["text"]).alias("sl"),
+            parse_moment(eastern_moment(fl)).alias("et"),
+        )
+
+    def fields(c: Column) -> Column:
+        ctx = context_fields(c["text"], c["fl"], c["sl"])
+        hdr = header_fields(c["text"], c["fl"])
+        hdr["HandStartTimeCET"] = eastern_to_cet(c["et"])
+        return F.struct(
+            c["hand_pos"].alias("hand_pos"),
+            c["HandID"].alias("HandID"),
+            c["text"].alias("text"),
+            *[v.alias(n) for n, v in ctx.items()],
+            *[v.alias(n) for n, v in hdr.items()],
         )
-        return base
 
-    with_fields = F.transform(kept, info)
-    return F.transform(with_fields, lambda h: h.withField("problems", hand_problems(h)))
+    staged = F.transform(F.transform(kept, cut), fields)
+    return F.transform(staged, lambda h: h.withField("problems", hand_problems(h)))
 
 
 def file_frame(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
