@@ -231,7 +231,7 @@ def with_replay(hands: DataFrame) -> DataFrame:
 
 
 def _lead(players: Column) -> Column:
-    """The hand's reference row: the first kept row of the smallest Owner."""
+    """The hand's lead row: the first kept row of the smallest Owner."""
     owner = F.array_min(F.transform(players, lambda p: p["Owner"]))
     return F.get(F.filter(players, lambda p: p["Owner"] == owner), 0)
 
@@ -297,7 +297,7 @@ def explode_events(hands: DataFrame, per_owner: bool = False) -> DataFrame:
 def with_owner_round_scores(hands: DataFrame) -> DataFrame:
     """Add ``_owner_scores``: the owner's hand category on each round's visible
     board (preflop, flop, turn, river), computed once per hand rather than per
-    event.  ``hands`` carries the reference row in ``_lead``."""
+    event.  ``hands`` carries the lead row in ``_lead``."""
     cards = {
         "_o1": F.get(F.col("_lead.OwnersHand"), 0),
         "_o2": F.get(F.col("_lead.OwnersHand"), 1),

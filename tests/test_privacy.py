@@ -8,6 +8,7 @@ from tablestakes.operators.privacy import anonymize_table, check_release, pseudo
 
 
 def test_digests_match_known_values(spark):
+    # Nicknames made up for the test.
     df = spark.createDataFrame([("Ann",), ("ann",), (None,), ("Дмитрий 🙂",)], "Player string")
     sha = {r["Player"]: r["Pseudonym"] for r in pseudonymize_values(df, "Player", "salt").collect()}
     assert sha["Ann"] == "fac219499c0c6783"
