@@ -46,3 +46,16 @@ def unmodelable(df: DataFrame) -> DataFrame:
     """Rows left out of modeling: a TournID or HandID that is not all digits."""
     return df.where(~(digits_only(F.col("TournID")) & digits_only(F.col("HandID"))))
 
+
+
+def _clean_sql(name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DoubleType):
+        return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}"
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.DoubleType):
+        return f"list_transform({name}, lambda x: CASE WHEN isnan(x) THEN NULL ELSE x END) AS {name}"
+    return name
+
+
+# Reference SQL (DuckDB, over a view named player_hands) for load_player_hands:
+# the 45 columns in order with every NaN amount, also inside arrays, as NULL.
+LOAD_PLAYER_HANDS_SQL = "SELECT " + ", ".join(_clean_sql(n, t) for n, t in PLAYER_HANDS_FIELDS) + " FROM player_hands"
