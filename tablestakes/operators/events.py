@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tablestakes.functions.arrays import first_per_key, set_at
 from tablestakes.functions.cards import holding_spec, with_category_scores
-from tablestakes.schemas import BETTING_VERBS, ROUNDS
-from tablestakes.sources.tables import modelable
+from tablestakes.schemas import BETTING_VERBS, PLAYER_HANDS_COLUMNS, ROUNDS
+from tablestakes.sources.tables import LOAD_PLAYER_HANDS_SQL, modelable
 
 HAND = ["TournID", "HandID"]
 
@@ -384,3 +384,17 @@ FROM pairs WHERE a[1] IN ('folds', 'checks', 'calls', 'bets', 'raises')
 UNION ALL
 SELECT * FROM ({POST_EVENTS_SQL})
 """
+
+
+# Reference SQL for dedupe_player_hands: NaN amounts cleaned, digit ids only,
+# the smallest Owner's row per (TournID, HandID, Player), ids as integers.
+DEDUPE_PLAYER_HANDS_SQL = f"""
+WITH c AS ({LOAD_PLAYER_HANDS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY TournID, HandID, Player ORDER BY Owner) AS rn
+  FROM c
+  WHERE regexp_full_match(TournID, '[0-9]+') AND regexp_full_match(HandID, '[0-9]+')
+)
+SELECT {", ".join(f"CAST({c} AS BIGINT) AS {c}" if c in ("TournID", "HandID") else c for c in PLAYER_HANDS_COLUMNS)}
+FROM r WHERE rn = 1
+"""
