@@ -10,6 +10,9 @@ become LF.  Nothing else changes.
 
 from __future__ import annotations
 
+import datetime as dt
+import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +41,30 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         .load(base)
     )
     parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
-    return files.where(F.regexp_replace(parent, r"^file:", "") == F.lit(local_base)).select(
+    listed = files.where(F.regexp_replace(parent, r"^file:", "") == F.lit(local_base)).select(
         "path",
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size"),
         "content",
     )
+    return listed.unionByName(_empty_logs(spark, base, listed.schema))
+
+
+def _empty_logs(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The zero-length ``HH*.txt`` files directly inside ``folder``.
+
+    Spark's ``binaryFile`` source yields no row for an empty file, but an
+    empty log must still appear in the ledger; the folder's listing (file
+    metadata only) supplies them."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    rows = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isFile() and status.getLen() == 0 and fnmatch.fnmatchcase(name, LOG_NAME_GLOB):
+            modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000)
+            rows.append((status.getPath().toString(), modified, 0, bytearray()))
+    return spark.createDataFrame(rows, schema)
 
 
 def decode_log(content: Column) -> Column:
