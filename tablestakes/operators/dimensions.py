@@ -126,3 +126,34 @@ SELECT Owner, CAST(TournID AS BIGINT) AS TournID,
 FROM ({DIGIT_ROWS_SQL}) r
 GROUP BY Owner, CAST(TournID AS BIGINT)
 """
+
+# Value of a Roman symbol in DuckDB SQL, for the level rule below.
+_ROMAN_VALUE_SQL = (
+    "CASE ch WHEN 'I' THEN 1 WHEN 'V' THEN 5 WHEN 'X' THEN 10 WHEN 'L' THEN 50 "
+    "WHEN 'C' THEN 100 WHEN 'D' THEN 500 WHEN 'M' THEN 1000 END"
+)
+_ROMAN_SQL = (
+    "list_reduce(list_reverse(string_split(upper(lvl), '')), lambda acc, ch: "
+    f"{{'t': CASE WHEN ({_ROMAN_VALUE_SQL}) < acc.m THEN acc.t - ({_ROMAN_VALUE_SQL}) "
+    f"ELSE acc.t + ({_ROMAN_VALUE_SQL}) END, 'm': greatest(acc.m, {_ROMAN_VALUE_SQL})}}, {{'t': 0, 'm': 0}}).t"
+)
+
+# Reference SQL for build_dim_hand (where a hand's rows agree on its values).
+DIM_HAND_SQL = f"""
+WITH h AS (
+  SELECT Owner, CAST(TournID AS BIGINT) AS TournID, CAST(HandID AS BIGINT) AS HandID,
+         min(HandStartTimeCET) AS HandStartTimeCET, min(HandStartTimeLocal) AS HandStartTimeLocal,
+         min(HandTimezone) AS HandTimezone, min(TableSize) AS TableSize, min(Playing) AS Playing,
+         min(Level) AS lvl,
+         min(CASE WHEN isnan(Ante) THEN NULL ELSE Ante END) AS Ante,
+         min(CASE WHEN isnan(Blinds[1]) THEN NULL ELSE Blinds[1] END) AS SmallBlind,
+         min(CASE WHEN isnan(Blinds[2]) THEN NULL ELSE Blinds[2] END) AS BigBlind
+  FROM ({DIGIT_ROWS_SQL}) r
+  GROUP BY Owner, CAST(TournID AS BIGINT), CAST(HandID AS BIGINT)
+)
+SELECT Owner, TournID, HandID, HandStartTimeCET, HandStartTimeLocal, HandTimezone, TableSize, Playing,
+       CAST(CASE WHEN regexp_full_match(lvl, '[0-9]+') THEN CAST(lvl AS BIGINT)
+                 WHEN regexp_full_match(upper(lvl), '[IVXLCDM]+') THEN {_ROMAN_SQL} END AS BIGINT) AS Level,
+       Ante, SmallBlind, BigBlind
+FROM h
+"""
