@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tablestakes import jobs
+from tablestakes.operators.reports import pot_reconciliation
 
 
 def _orders_are_dense(fact, keys):
@@ -26,3 +27,15 @@ def test_fact_laws(spark, data_dir):
     assert _orders_are_dense(per_owner, ["Owner", "TournID", "HandID"])
     # Every hand of the fact has one owner's events only.
     assert fact.groupBy("TournID", "HandID").agg(F.count_distinct("Owner").alias("o")).where("o > 1").count() == 0
+
+
+def test_replayed_pots_match_logged_pots(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    # Freshly converted logs, and the stored converted table.
+    for rec in (pot_reconciliation(jobs.convert_logs(spark, tables)), jobs.pot_reconciliation(spark, tables)):
+        r = rec.agg(
+            F.count("*").alias("hands"),
+            F.sum(F.col("pot_agrees").cast("int")).alias("pots"),
+            F.sum(F.col("breakdown_agrees").cast("int")).alias("breakdowns"),
+        ).first()
+        assert r["hands"] > 0 and r["pots"] == r["hands"] and r["breakdowns"] == r["hands"]
