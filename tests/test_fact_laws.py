@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from tablestakes import jobs
-from tablestakes.operators.reports import pot_reconciliation
+from tablestakes.operators.events import dedupe_player_hands
+from tablestakes.operators.reports import pot_reconciliation, showdown_label_agreement
 
 
 def _orders_are_dense(fact, keys):
@@ -39,3 +40,11 @@ def test_replayed_pots_match_logged_pots(spark, data_dir):
             F.sum(F.col("breakdown_agrees").cast("int")).alias("breakdowns"),
         ).first()
         assert r["hands"] > 0 and r["pots"] == r["hands"] and r["breakdowns"] == r["hands"]
+
+
+def test_evaluator_agrees_with_showdown_labels(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    converted = showdown_label_agreement(dedupe_player_hands(jobs.convert_logs(spark, tables)))
+    for rec in (converted, jobs.showdown_label_agreement(spark, tables)):
+        r = rec.agg(F.count("*").alias("n"), F.sum(F.col("agrees").cast("int")).alias("ok")).first()
+        assert r["n"] > 0 and r["ok"] == r["n"]
