@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tablestakes.llm import archive, decontam, language, mixing, passages, quality, simhash, tokens, urls
+from tablestakes.llm import archive, decontam, language, mixing, passages, perplexity, quality, simhash, tokens, urls
 from tablestakes.session import work_dir
 
 
@@ -82,3 +82,11 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated or thinned so that large sources dominate less."""
     return mixing.mix(table(spark, folder, "documents"))
+
+
+def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = _remainder(docs, 10) == 0
+    scored = perplexity.score(docs, perplexity.learn(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
