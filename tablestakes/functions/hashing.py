@@ -7,8 +7,8 @@ offered to stay joinable with datasets released under it; no built-in Spark
 function computes it, so it runs as an Arrow-batched pandas UDF that hashes
 each distinct value of a batch once.
 
-The salt is a literal of the plan and can appear in ``explain`` output and in
-event logs; keep those private when the salt is secret.
+The salt reaches the JVM digest as the value of a one-row table, so it appears
+neither in ``explain`` output nor in event logs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import hashlib
 import secrets
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -30,7 +30,8 @@ def generate_salt() -> str:
 
 
 def sha256_pseudonym(value: Column, salt: str) -> Column:
-    return F.substring(F.sha2(F.concat(F.lit(salt), value), 256), 1, 16)
+    hidden = SparkSession.active().createDataFrame([(salt,)], "salt string").scalar()
+    return F.substring(F.sha2(F.concat(hidden, value), 256), 1, 16)
 
 
 def blake2b_digest(salt: str, value: str) -> str:

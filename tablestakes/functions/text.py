@@ -4,7 +4,9 @@ Every function takes Columns and returns a Column, so the same rule can be
 applied to a top-level column or to a lambda variable inside ``transform``.
 Patterns are constant literals: Spark compiles each once per task.  Player
 names are arbitrary text and never go into a pattern; they are matched by
-equality or ``startswith`` instead.
+equality or ``startswith`` instead.  Names can hold characters that Java takes for
+line ends, so patterns with ``.``, ``^`` or ``$`` carry the flag ``(?d)``: only a line
+feed ends a line.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ WRITTEN_NUM_RX = r"\d+(?:[.,]\d+)*"
 # A moment on the header line.
 MOMENT_RX = r"\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}:\d{2}"
 # A header seat line: seat number, name, chips, optional bounty.
-SEAT_RX = r"^Seat (\d+): (.*) \((\d+(?:\.\d+)?) in chips(?:, [$€£]?(\d+(?:\.\d+)?) bounty)?"
+SEAT_RX = r"(?d)^Seat (\d+): (.*) \((\d+(?:\.\d+)?) in chips(?:, [$€£]?(\d+(?:\.\d+)?) bounty)?"
 # A summary seat line.
 SUMMARY_SEAT_RX = r"^Seat (\d+): "
 
@@ -104,12 +106,12 @@ def cards_in(c: Column) -> Column:
 
 def strip_trailing_blank_lines(text: Column) -> Column:
     """Remove trailing lines that are empty or white space only."""
-    return F.regexp_replace(text, r"(\n[\h\x0B\f]*)+$", "")
+    return F.regexp_replace(text, r"(?<![\s\h])([\h\x0B\f]*+)\n[\s\h]*+\z", "$1")
 
 
 def rtrim_space(c: Column) -> Column:
     """Remove trailing white space of any kind."""
-    return F.regexp_replace(c, r"[\s\h]+$", "")
+    return F.regexp_replace(c, r"(?<![\s\h])[\s\h]++\z", "")
 
 
 def player_rest(lines: Column, prefix: Column) -> Column:

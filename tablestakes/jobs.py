@@ -25,9 +25,9 @@ from tablestakes.operators.validate import quarantine_hands
 from tablestakes.plans import convert as cv
 from tablestakes.plans import model as md
 from tablestakes.schemas import PLAYER_HANDS
-from tablestakes.session import work_dir
+from tablestakes.session import frozen, work_dir
 from tablestakes.sources import logs as lg
-from tablestakes.sources.tables import load_player_hands
+from tablestakes.sources.tables import load_player_hands, unmodelable
 from tablestakes.streaming.ingest import IncrementalIngest
 
 SALT = "salt"
@@ -69,23 +69,36 @@ def dedupe_hands(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_hands(spark: SparkSession, tables: str) -> DataFrame:
-    return quarantine_hands(_files(spark, tables))
+    """The hands of rejected files, written as a quarantine table."""
+    return frozen(quarantine_hands(_files(spark, tables)), "quarantine")
+
+
+def _converted(spark: SparkSession, tables: str, per_hand: bool = False) -> tuple[cv.Conversion, str]:
+    """A conversion written to a fresh folder: converted table, quarantine, ledger."""
+    out = work_dir(spark, "conversion")
+    conv = cv.convert(_hand_logs(spark, tables), per_hand)
+    cv.write_conversion(conv, f"{out}/player_hands", f"{out}/quarantine", f"{out}/ledger")
+    return conv, out
 
 
 def conversion_ledger(spark: SparkSession, tables: str) -> DataFrame:
-    return cv.convert(_hand_logs(spark, tables)).ledger
+    """The ledger of a conversion, written after its data."""
+    return spark.read.parquet(f"{_converted(spark, tables)[1]}/ledger")
 
 
 def write_player_hands(spark: SparkSession, tables: str) -> DataFrame:
-    return cv.convert(_hand_logs(spark, tables)).assignments
+    """The output key of every valid file, and whether it was written."""
+    return _converted(spark, tables)[0].assignments
 
 
 def convert_logs(spark: SparkSession, tables: str) -> DataFrame:
-    return cv.convert(_hand_logs(spark, tables)).player_hands
+    """The converted table, written with its quarantine and ledger."""
+    return load_player_hands(spark, f"{_converted(spark, tables)[1]}/player_hands")
 
 
 def convert_logs_per_hand(spark: SparkSession, tables: str) -> DataFrame:
-    return cv.convert(_hand_logs(spark, tables), per_hand=True).player_hands
+    """As ``convert_logs``, dropping bad hands alone."""
+    return load_player_hands(spark, f"{_converted(spark, tables, per_hand=True)[1]}/player_hands")
 
 
 def build_player_hands(spark: SparkSession, tables: str) -> DataFrame:
@@ -184,7 +197,11 @@ def audit_player_hands(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dedupe_player_hands(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.dedupe_player_hands(_player_hands(spark, tables))
+    """One row per player and hand; rows that can't be modeled are written to a
+    quarantine table."""
+    ph = _player_hands(spark, tables)
+    unmodelable(ph).write.parquet(work_dir(spark, "unmodelable-rows"))
+    return ev.dedupe_player_hands(ph)
 
 
 def _events(spark: SparkSession, tables: str, per_owner: bool = False) -> DataFrame:
@@ -250,7 +267,9 @@ def score_hand_strength(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_fact_player_action_job(spark: SparkSession, tables: str) -> DataFrame:
-    return build_fact_player_action(_player_hands(spark, tables))
+    """The event fact, written sorted by hand and order of play within files."""
+    fact = build_fact_player_action(_player_hands(spark, tables))
+    return frozen(fact.sortWithinPartitions("TournID", "HandID", "ActionOrder"), "fact")
 
 
 def build_fact_per_owner(spark: SparkSession, tables: str) -> DataFrame:
@@ -322,6 +341,14 @@ def share_star_schema(spark: SparkSession, tables: str) -> DataFrame:
     return md.share_star_schema(spark, _player_hands(spark, tables), work_dir(spark, "shared"), "full", SALT)
 
 
+def share_keep_owner(spark: SparkSession, tables: str) -> DataFrame:
+    """A release for a coach or study group, in which owners keep their names;
+    returns the released fact as written."""
+    out = work_dir(spark, "shared-keep-owner")
+    md.share_star_schema(spark, _player_hands(spark, tables), out, "keep-owner", SALT)
+    return spark.read.parquet(f"{out}/fact_player_action")
+
+
 # ------------------------------------------------------------------ end to end
 
 
@@ -340,7 +367,9 @@ def logs_to_star_schema(spark: SparkSession, tables: str) -> DataFrame:
 def _ingest(spark: SparkSession, tables: str) -> IncrementalIngest:
     """Stream the deliveries of ``log_drops.parquet`` into the existing table."""
     ingest = IncrementalIngest(spark, _player_hands(spark, tables), work_dir(spark, "ingest"))
-    ingest.run(tables, name_glob="log_drops.parquet")
+    # A pattern, since a stream takes a single file only as one; the table may
+    # also be a folder of part files.
+    ingest.run(f"{tables}/{{log_drops.parquet}}")
     return ingest
 
 

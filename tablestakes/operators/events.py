@@ -79,7 +79,10 @@ def dedupe_player_hands(player_hands: DataFrame) -> DataFrame:
     deterministic and collapses copies before the shuffle.
     """
     rows = with_numeric_ids(player_hands)
-    rest = [c for c in rows.columns if c not in ("TournID", "HandID", "Player", "Owner")]
+    # Rows of one owner that differ are ranked as in hand_players, so the fact
+    # rests on the rows kept here.
+    ranked = [c for c in MODEL_FIELDS if c in rows.columns]
+    rest = [c for c in dict.fromkeys([*ranked, *rows.columns]) if c not in ("TournID", "HandID", "Player", "Owner")]
     best = F.min(F.struct("Owner", *rest)).alias("_best")
     out = rows.groupBy("TournID", "HandID", "Player").agg(best)
     return out.select(*[F.col(c) if c in ("TournID", "HandID", "Player") else F.col(f"_best.{c}") for c in rows.columns])

@@ -20,21 +20,21 @@ from tablestakes.schemas import BETTING_VERBS, PLAYER_HANDS_COLUMNS
 _VERB_RX = r"^(" + "|".join(BETTING_VERBS) + r")(?: |$)"
 _ANY_VERB_RX = r"^(\S+)"
 _AMOUNT_AFTER_VERB_RX = r"^\S+ (" + tx.WRITTEN_NUM_RX + r")"
-_UNCALLED_RX = r"^Uncalled bet \((\d+(?:\.\d+)?)\) returned to (.*)$"
-_SUMMARY_SEAT_RX = r"^Seat (\d+): (.*)$"
+_UNCALLED_RX = r"(?d)^Uncalled bet \((\d+(?:\.\d+)?)\) returned to (.*)$"
+_SUMMARY_SEAT_RX = r"(?d)^Seat (\d+): (.*)$"
 _POSITION_TAGS_RX = r"^((?: \((?:button|small blind|big blind)\))*)"
 _POSITION_RX = r"^ \((button|small blind|big blind)\)"
-_RESULT_WORD_RX = r"^.*\b(folded|won|lost|mucked)\b"
+_RESULT_WORD_RX = r"(?d)^.*\b(folded|won|lost|mucked)\b"
 _BALANCE_RX = r"(?:collected|won) \((\d+(?:\.\d+)?)\)"
 _SUMMARY_REVEAL_RX = r"(?:showed|mucked) \[([^\]]*)\]"
 _BODY_SHOW_RX = r"^shows \[([^\]]*)\]"
-_COMBINATION_RX = r" with (.*)$"
+_COMBINATION_RX = r"(?d) with (.*)$"
 _ANTE_POST_RX = r"^posts the ante (\d+(?:\.\d+)?)"
 _BLIND_POST_RX = r"^posts (?:small|big) blind (\d+(?:\.\d+)?)"
 _BOUNTY_RXS = [
     r"^ wins the [$€£]?(\d+(?:\.\d+)?) bounty for eliminating ",
-    r"^ wins [$€£]?(\d+(?:\.\d+)?) for eliminating .* and their own bounty increases",
-    r"^ wins [$€£]?(\d+(?:\.\d+)?) for splitting the elimination of .* and their own bounty increases",
+    r"(?d)^ wins [$€£]?(\d+(?:\.\d+)?) for eliminating .* and their own bounty increases",
+    r"(?d)^ wins [$€£]?(\d+(?:\.\d+)?) for splitting the elimination of .* and their own bounty increases",
 ]
 _FINISH_PLACE_RX = r"^ finished the tournament in (\d+)(?:st|nd|rd|th) place"
 _WINS_TOURNAMENT_RX = r"^ wins the tournament"

@@ -97,16 +97,16 @@ def dedupe_hands(logs: DataFrame) -> DataFrame:
 
 _TOURN_RX = r"Tournament #(\d+)"
 _BUYIN_RX = r"Tournament #\d+, ([^ ]+)"
-_MODALITY_RX = r"Tournament #\d+, [^ ]+ (.*?) - (?:Level|Match)"
+_MODALITY_RX = r"(?d)Tournament #\d+, [^ ]+ (.*?) - (?:Level|Match)"
 _TABLE_SIZE_RX = r"(\d+)-max"
-_OWNER_RX = r"(?m)^Dealt to (.*) \["
-_DEALT_CARDS_RX = r"(?m)^Dealt to .* \[([^\[\]\n]*)\][^\[\n]*$"
-_HAS_DEALT_RX = r"(?m)^Dealt to "
-_TABLE_NAME_RX = r"(?m)^Table '([^'\n]*)'"
+_OWNER_RX = r"(?md)^Dealt to (.*) \["
+_DEALT_CARDS_RX = r"(?md)^Dealt to .* \[([^\[\]\n]*)\][^\[\n]*$"
+_HAS_DEALT_RX = r"(?md)^Dealt to "
+_TABLE_NAME_RX = r"(?md)^Table '([^'\n]*)'"
 _LEVEL_RX = r" Level ([^ ]+)"
 _BLINDS_RX = r"\((\d+(?:\.\d+)?)/(\d+(?:\.\d+)?)\)"
-_ANTE_RX = r"(?m)^.*: posts the ante (\d+(?:\.\d+)?)"
-_SUMMARY_LINE_RX = r"(?m)^\*\*\* SUMMARY \*\*\*"
+_ANTE_RX = r"(?md)^.*: posts the ante (\d+(?:\.\d+)?)"
+_SUMMARY_LINE_RX = r"(?md)^\*\*\* SUMMARY \*\*\*"
 
 
 def owner_cards(hand: Column) -> Column:

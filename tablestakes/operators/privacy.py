@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablestakes.functions.arrays import explode_kept
 from tablestakes.functions.hashing import ALGORITHMS, generate_salt, pseudonym
-from tablestakes.operators.joins import sized_side
+from tablestakes.session import frozen
 from tablestakes.schemas import TIME_COLUMNS
 
 MODES = ("full", "keep-owner")
@@ -60,7 +60,7 @@ def anonymize_table(
     and drop its time and zone columns.  Ids are hashed as decimal text.
 
     In keep-owner mode ``owners`` (one column of owner names) lists who stays
-    in clear; it is joined on Player, broadcast only when measured small.
+    in clear; it is joined on Player from a snapshot whose size Spark knows.
     """
     check_release(mode, salt, algorithm)
     cols = table.columns
@@ -72,7 +72,7 @@ def anonymize_table(
         if mode == "keep-owner":
             if owners is None:
                 raise ValueError("keep-owner mode needs the owners to spare")
-            names = sized_side(owners.select(F.col(owners.columns[0]).alias("_owner")).distinct())
+            names = frozen(owners.select(F.col(owners.columns[0]).alias("_owner")).distinct(), "owners")
             out = out.join(names, out["Player"] == names["_owner"], "left")
             out = out.withColumn(
                 "Player", F.when(F.col("_owner").isNotNull(), F.col("Player")).otherwise(pseudonym(F.col("Player"), salt, algorithm))
@@ -122,7 +122,8 @@ def distinct_estimates(rel: DataFrame, cols: list[str]) -> DataFrame:
     thousand are always exact."""
     long = _values_long(rel, cols)
     est = long.groupBy("column_name").agg(F.approx_count_distinct("v", 0.01).cast("double").alias("n"))
-    small = sized_side(est.where(F.col("n") < EXACT_BELOW).select("column_name"))
+    est = frozen(est, "distinct-estimates")
+    small = est.where(F.col("n") < EXACT_BELOW).select("column_name")
     exact = (
         long.join(small, "column_name", "left_semi")
         .distinct()

@@ -83,12 +83,13 @@ def output_assignments(summary: DataFrame, existing_keys: DataFrame | None = Non
     an earlier run is never overwritten, so its files are written false.
     """
     eligible = summary.where("eligible")
-    winners = eligible.groupBy("Owner", "TournID").agg(F.min("source_file").alias("_winner"))
-    out = eligible.join(winners, ["Owner", "TournID"], "left")
+    winners = eligible.groupBy(F.col("Owner").alias("_owner"), F.col("TournID").alias("_tourn")).agg(F.min("source_file").alias("_winner"))
+    same = F.col("Owner").eqNullSafe(F.col("_owner")) & F.col("TournID").eqNullSafe(F.col("_tourn"))
+    out = eligible.join(winners, same, "left").drop("_owner", "_tourn")
     written = F.col("source_file") == F.col("_winner")
     if existing_keys is not None:
-        taken = existing_keys.select("Owner", "TournID").distinct().withColumn("_taken", F.lit(True))
-        out = out.join(taken, ["Owner", "TournID"], "left")
+        taken = existing_keys.select(F.col("Owner").alias("_owner"), F.col("TournID").alias("_tourn")).distinct().withColumn("_taken", F.lit(True))
+        out = out.join(taken, same, "left")
         written = written & F.col("_taken").isNull()
     return out.select("source_file", "Owner", "TournID", "output_key", F.coalesce(written, F.lit(False)).alias("written"))
 

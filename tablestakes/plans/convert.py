@@ -4,8 +4,9 @@
 Plan shape.  Files are read whole, one row each; splitting, repeat removal,
 header extraction and validation run inside the row (no shuffle).  A narrow
 one-row-per-file summary feeds the collision rule, a map-side aggregate on
-(Owner, TournID).  Collision losers are removed with an anti-join whose side
-is broadcast only when its measured size allows.  The written table is
+(Owner, TournID).  The summary is written to the shared work folder first: every
+output of a run then rests on the same snapshot, and Spark knows the size of the
+side that removes collision losers.  The written table is
 partitioned by the output key's date; all rows of one (Owner, TournID) come
 from one file row and so from one write task.
 """
@@ -14,13 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestakes.operators.extract import player_rows
 from tablestakes.operators.hands import file_frame, hand_rows
-from tablestakes.operators.joins import DEFAULT_BROADCAST_ROWS, HeldSides
 from tablestakes.operators.validate import file_summary, is_good, ledger, output_assignments, quarantine_hands
 from tablestakes.schemas import PLAYER_HANDS_COLUMNS
 from tablestakes.session import frozen
@@ -30,7 +29,7 @@ from tablestakes.sources.tables import load_player_hands
 
 @dataclass
 class Conversion:
-    """The DataFrames of one conversion run (all lazy)."""
+    """The DataFrames of one conversion run."""
 
     files: DataFrame  # one row per log file with kept hands
     summary: DataFrame  # narrow per-file summary
@@ -40,29 +39,17 @@ class Conversion:
     rows: DataFrame  # converted rows with source_file first and key_date last
     per_hand: bool
 
-    held: tuple = ()  # persisted narrow tables, see release()
-
     @property
     def player_hands(self) -> DataFrame:
         """The converted 45 columns."""
         return self.rows.select(*PLAYER_HANDS_COLUMNS)
 
-    def release(self) -> None:
-        """Drop the persisted per-file summary and loser list once the outputs
-        of this run have been written."""
-        for held in self.held:
-            if isinstance(held, HeldSides):
-                held.release()
-            else:
-                held.unpersist()
-
 
 def convert(
     log_files: DataFrame,
     per_hand: bool = False,
     existing_keys: DataFrame | None = None,
     all_verbs: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> Conversion:
     """Plan a conversion of ``log_files`` (``path, content``, as from
     ``read_log_folder`` or a table of that shape).
@@ -71,11 +58,10 @@ def convert(
     ``existing_keys`` lists (Owner, TournID) already written by earlier runs.
     """
     files = file_frame(scan_logs(log_files))
-    summary = file_summary(files, per_hand).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = frozen(file_summary(files, per_hand), "file-summary")
     assignments = output_assignments(summary, existing_keys)
     book = ledger(summary, assignments, per_hand)
-    sides = HeldSides(broadcast_rows)
-    losers = sides.side(assignments.where(~F.col("written")).select("source_file"))
+    losers = frozen(assignments.where(~F.col("written")).select("source_file"), "collision-losers")
 
     if per_hand:
         good = F.filter("hands", is_good)
@@ -91,9 +77,7 @@ def convert(
     )
     hands = hand_rows(convertible, keep=keep, carry=("key_date",), only=eligible)
     rows = player_rows(hands, all_verbs, carry=("key_date",))
-    conv = Conversion(files, summary, assignments, book, quarantine_hands(files, per_hand), rows, per_hand)
-    conv.held = (summary, sides)
-    return conv
+    return Conversion(files, summary, assignments, book, quarantine_hands(files, per_hand), rows, per_hand)
 
 
 def existing_output_keys(spark: SparkSession, table: str) -> DataFrame | None:
@@ -137,7 +121,4 @@ def convert_folder(
 ) -> DataFrame:
     """Whole batch conversion into ``table``, never overwriting an existing output."""
     conv = convert(log_files, per_hand=per_hand, existing_keys=existing_output_keys(spark, table))
-    try:
-        return write_conversion(conv, table, quarantine, ledger_path)
-    finally:
-        conv.release()
+    return write_conversion(conv, table, quarantine, ledger_path)

@@ -75,8 +75,8 @@ def share_star_schema(
 
     The mode and salt are checked before anything is read.  Without a salt a
     random one is drawn once for the run, used for all tables, and never
-    stored.  Rows are ordered by pseudonym within each file, not by real ids
-    or times.  The manifest is written after the data.
+    stored.  Rows are dealt to files and ordered within them by pseudonym, not by
+    real ids or times.  The manifest is written after the data.
     """
     salt, origin = check_release(mode, salt, algorithm)
     clear = {k: v for k, v in star_schema(player_hands).items() if k in SHARED_TABLES}
@@ -87,7 +87,7 @@ def share_star_schema(
         released = anonymize_table(df, salt, mode, owners, algorithm)
         order = [c for c in ("TournID", "HandID", "Player", "ActionOrder") if c in released.columns]
         path = f"{destination}/{name}"
-        released.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+        released.repartition(*order[:2]).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
         written[name] = spark.read.parquet(path)
         counts.append((name, written[name].count()))
     # The manifest reads the written tables; only the clear tables' column

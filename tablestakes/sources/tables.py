@@ -37,14 +37,19 @@ def digits_only(c: Column) -> Column:
     return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
 
 
+def _numeric(name: str) -> Column:
+    return digits_only(F.col(name)) & F.col(name).try_cast("bigint").isNotNull()
+
+
 def modelable(df: DataFrame) -> DataFrame:
-    """Rows whose TournID and HandID are both ASCII digits."""
-    return df.where(digits_only(F.col("TournID")) & digits_only(F.col("HandID")))
+    """Rows whose TournID and HandID are both ASCII digits that fit 64 bits."""
+    return df.where(_numeric("TournID") & _numeric("HandID"))
 
 
 def unmodelable(df: DataFrame) -> DataFrame:
-    """Rows left out of modeling: a TournID or HandID that is not all digits."""
-    return df.where(~(digits_only(F.col("TournID")) & digits_only(F.col("HandID"))))
+    """Rows left out of modeling: a TournID or HandID that is not all digits or
+    too long for 64 bits."""
+    return df.where(~(_numeric("TournID") & _numeric("HandID")))
 
 
 

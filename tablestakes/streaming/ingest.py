@@ -37,15 +37,16 @@ from tablestakes.operators import dimensions as dims
 from tablestakes.operators.events import with_numeric_ids
 from tablestakes.operators.extract import player_rows
 from tablestakes.operators.hands import file_frame, hand_rows
-from tablestakes.operators.joins import HeldSides
 from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.operators.validate import quarantine_hands
 from tablestakes.schemas import FACT, LOG_DROPS, PLAYER_HANDS, PLAYER_HANDS_COLUMNS
+from tablestakes.session import frozen
 from tablestakes.sources.logs import scan_logs
 
 HAND_KEY = ["Owner", "TournID", "HandID"]
 # The initial parts built from the existing table use batch 0; stream batch n writes n + 1.
 BASE_BATCH = 0
+FILES_PER_BATCH = 100
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -125,7 +126,7 @@ class IncrementalIngest:
     def _write(self, df: DataFrame, path: str, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
-    def _write_model(self, rows: DataFrame, changed_hands: DataFrame | None, batch: int, sides: HeldSides | None = None) -> None:
+    def _write_model(self, rows: DataFrame, changed_hands: DataFrame | None, batch: int) -> None:
         """Dimension parts of ``rows`` and the fact of the changed hands."""
         digits = with_numeric_ids(rows)
         self._write(dims.dim_tournament_parts(digits), self.layout.dim_tournament, batch)
@@ -134,14 +135,15 @@ class IncrementalIngest:
         if changed_hands is None:
             fact = build_fact_player_action(rows)
         else:
-            hands = sides.side(changed_hands)
+            hands = frozen(changed_hands, "changed-hands")
             model_rows = with_numeric_ids(self.sink(before=batch + 1)).join(hands, ["TournID", "HandID"], "left_semi")
             fact = build_fact_player_action(model_rows.withColumns({c: F.col(c).cast("string") for c in ("TournID", "HandID")}))
         self._write(fact.sortWithinPartitions("TournID", "HandID", "ActionOrder"), self.layout.fact, batch)
 
     def initialize(self) -> None:
         """Build the dimension and fact parts of the existing table once."""
-        if not _exists(self.spark, f"{self.layout.fact}/batch={BASE_BATCH}"):
+        # The fact is written last, and _SUCCESS with its last file.
+        if not _exists(self.spark, f"{self.layout.fact}/batch={BASE_BATCH}/_SUCCESS"):
             self._write_model(self.base, None, BASE_BATCH)
 
     def process_batch(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -153,23 +155,22 @@ class IncrementalIngest:
         files = file_frame(
             scan_logs(deliveries, carry=("arrived_at",), select_names=False), carry=("arrived_at", "name_ok")
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        sides = HeldSides()
         try:
-            self._process_files(files, batch, sides)
+            self._process_files(files, batch)
         finally:
-            sides.release()
             files.unpersist()
 
-    def _process_files(self, files: DataFrame, batch: int, sides: HeldSides) -> None:
+    def _process_files(self, files: DataFrame, batch: int) -> None:
         ok = F.col("name_ok") & (F.col("n_hands") > 0) & ~F.col("rejected")
         hands = hand_rows(files, carry=("arrived_at",), only=ok)
 
         # Earliest delivery of each hand within the batch.
         firsts = hands.groupBy(*HAND_KEY).agg(F.min(F.struct("arrived_at", "source_file")).alias("_first"))
         firsts = firsts.select(*HAND_KEY, F.col("_first.source_file").alias("source_file"))
-        candidates = sides.side(firsts.select(*HAND_KEY).distinct())
+        firsts = frozen(firsts, "batch-hands")
+        candidates = firsts.select(*HAND_KEY).distinct()
         present = self.sink(before=batch).select(*HAND_KEY).join(candidates, HAND_KEY, "left_semi").distinct()
-        winners = sides.side(firsts.join(sides.side(present), HAND_KEY, "left_anti"))
+        winners = frozen(firsts.join(present, HAND_KEY, "left_anti"), "new-hands")
 
         rows = player_rows(hands.join(winners, ["source_file", *HAND_KEY], "left_semi"))
         added = rows.select(*PLAYER_HANDS_COLUMNS)
@@ -196,14 +197,14 @@ class IncrementalIngest:
         self._write(quarantine_hands(files), self.layout.quarantine, batch)
 
         written = self.spark.read.parquet(f"{self.layout.added}/batch={batch}")
-        changed = self._changed_hands(written, batch, sides)
-        self._write_model(written, changed, batch, sides)
+        changed = self._changed_hands(written, batch)
+        self._write_model(written, changed, batch)
 
-    def _changed_hands(self, added: DataFrame, batch: int, sides: HeldSides) -> DataFrame:
+    def _changed_hands(self, added: DataFrame, batch: int) -> DataFrame:
         """Hands (numeric TournID, HandID) whose kept copy is new: the hand is new
         to the sink, or an added copy has a smaller Owner than any before."""
         new = with_numeric_ids(added).groupBy("TournID", "HandID").agg(F.min("Owner").alias("_new"))
-        keys = sides.side(new.select("TournID", "HandID"))
+        keys = new.select("TournID", "HandID")
         before = (
             with_numeric_ids(self.sink(before=batch))
             .join(keys, ["TournID", "HandID"], "left_semi")
@@ -215,17 +216,15 @@ class IncrementalIngest:
 
     # -- running -----------------------------------------------------------
 
-    def run(self, source: str, name_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-        """Process every delivery available under ``source`` (a folder of
-        Parquet files shaped like ``LOG_DROPS``, optionally only the files
-        matching ``name_glob``) and stop; safe to call again after a stop or a
-        failure."""
+    def run(self, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
+        """Process every delivery available at ``source`` and stop; safe to call
+        again after a stop or a failure.
+
+        ``source`` is a folder of Parquet files shaped like ``LOG_DROPS``, or a
+        pattern that names such files or folders.  A backlog is taken in batches
+        of ``max_files_per_trigger`` files."""
         self.initialize()
-        reader = self.spark.readStream.schema(LOG_DROPS)
-        if name_glob:
-            reader = reader.option("pathGlobFilter", name_glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = self.spark.readStream.schema(LOG_DROPS).option("maxFilesPerTrigger", str(max_files_per_trigger))
         stream = reader.parquet(source)
         query = (
             stream.writeStream.foreachBatch(self.process_batch)

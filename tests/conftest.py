@@ -23,12 +23,3 @@ def spark(tmp_path_factory):
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def log_files(spark, files: dict[str, str | bytes]):
-    """A DataFrame shaped like a log folder listing from {name: content}."""
-    rows = []
-    for name, content in files.items():
-        raw = content.encode("utf-8") if isinstance(content, str) else content
-        rows.append((f"/logs/{name}", bytearray(raw)))
-    return spark.createDataFrame(rows, "path string, content binary")

@@ -2,8 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import log_files
-from sample_logs import CASH_HAND, CUT_HAND, KNOCKOUT_HAND, OMAHA_HAND, SAMPLE_HAND, with_hand_id
+from sample_logs import CASH_HAND, CUT_HAND, KNOCKOUT_HAND, OMAHA_HAND, SAMPLE_HAND, log_files, with_hand_id
 from tablestakes.operators.extract import player_rows
 from tablestakes.operators.hands import dedupe_hands, file_frame, hand_rows, split_hands
 from tablestakes.plans.convert import convert, convert_folder, existing_output_keys

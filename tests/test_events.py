@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import log_files
-from sample_logs import KNOCKOUT_HAND, SAMPLE_HAND
+from sample_logs import KNOCKOUT_HAND, SAMPLE_HAND, log_files
 from tablestakes.operators.events import dedupe_player_hands, hand_players, model_events, with_anchors
 from tablestakes.operators.reports import pot_reconciliation, shared_hand_report
 from tablestakes.operators.strength import build_fact_player_action

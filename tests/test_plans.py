@@ -2,10 +2,11 @@
 
 import re
 
-from conftest import log_files
-from sample_logs import SAMPLE_HAND
+from sample_logs import SAMPLE_HAND, log_files
 from tablestakes import jobs
+from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.plans.convert import convert
+from tablestakes.sources.tables import load_player_hands
 
 
 def _plan(df) -> str:
@@ -13,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_fact_shuffles_once_by_hand_and_runs_no_python(spark, data_dir):
-    plan = _plan(jobs.build_fact_player_action_job(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(build_fact_player_action(load_player_hands(spark, f"{data_dir}/sf0.01/player_hands.parquet")))
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
     assert len(exchanges) == 1
     kind, keys = exchanges[0]
