@@ -11,7 +11,6 @@ histogram whose size doesn't depend on the corpus.
 from __future__ import annotations
 
 import math
-import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -165,9 +164,14 @@ def learn_rules(
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 
+def _digest(text: str) -> Column:
+    return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+
+
 def _learned(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str) -> tuple[DataFrame, str]:
-    """(id and statistics of every row, SQL condition under which a text is kept)."""
-    stats = frozen(with_statistics(docs.select(id, text), text=text).select(F.col(id).alias("id"), "statistics.*"), "statistics")
+    """(id, text digest and statistics of every row, SQL condition under which a text is kept)."""
+    stats = with_statistics(docs.select(id, text), text=text)
+    stats = frozen(stats.select(F.col(id).alias("id"), _digest(text).alias("digest"), "statistics.*"), "statistics")
     known = stats.join(labels.select(F.col(id).alias("id"), F.col(label).alias("label")), "id")
     rules = learn_rules(known.where(f"NOT ({BASE_FAILED})"), key="id", label="label")
     return stats, f"NOT ({BASE_FAILED}) AND {decision(rules)}"
@@ -189,10 +193,10 @@ def verdicts(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", text: st
 
 
 def good_texts(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` keeps."""
-    _, keep = _learned(docs, labels, id, text, label)
-    name = free_name(docs, "statistics")
-    judged = with_statistics(docs, text=text, name=name)
-    for statistic in STATISTICS:
-        keep = re.sub(rf"\b{statistic}\b", f"{name}.{statistic}", keep)
-    return judged.where(keep).select(docs.columns)
+    """The rows of ``docs`` that ``verdicts`` keeps.
+
+    A verdict depends on the text alone, so rejected texts are found again by
+    their digests, whatever their ids."""
+    stats, keep = _learned(docs, labels, id, text, label)
+    rejected = frozen(stats.where(f"NOT ({keep})").select("digest").distinct(), "rejected-texts")
+    return docs.join(rejected, _digest(text) == rejected["digest"], "left_anti")
