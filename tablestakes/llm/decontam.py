@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tablestakes.llm.words import batch_words, mixed
+from tablestakes.llm.words import batch_words, mixed, slices
 from tablestakes.session import frozen
 
 PASSAGE = 13
@@ -26,6 +26,7 @@ REPLACED = 2
 MASKS = ((0, 1, 2, 4, 5, 8, 9), (0, 1, 3, 6, 8, 9, 10), (0, 1, 2, 3, 5, 6, 7))
 MAX_FILTER_BITS = 1 << 27  # 16 MB broadcast at most; a fuller filter lets more places through
 _BUCKET = 1 << 15
+_SLICE = 4 << 20
 
 
 _BLANK = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -113,7 +114,7 @@ def _stretches(docs: DataFrame, packed: np.ndarray, id: str, text: str) -> DataF
     schema = pa.schema([("doc", _arrow(docs, id)), ("first", pa.int64()), ("words", pa.list_(pa.int64())), ("seeds", _SEEDS)])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, _SLICE):
             rows, _, numbers = batch_words([_letters(t) for t in batch.column(1).to_pylist()])
             at, hashes = seeds(numbers, rows)
             hit = np.flatnonzero(_in_filter(shared.value, hashes))

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestakes.llm.words import batch_words, mixed, word_numbers
+from tablestakes.llm.words import batch_words, mixed, slices, word_numbers
 from tablestakes.session import work_dir
 
 END = np.uint64(0x5CB3A5D7E1F09A4B)  # stands for the end of a text, and precedes its first word
@@ -77,15 +77,6 @@ def _buckets(before: np.ndarray, keys: np.ndarray, bits: int, hot: np.ndarray) -
     return (spread >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of about SLICE_BYTES of text in the last column; a longer text is alone."""
-    for batch in batches:
-        sizes = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.columns[-1]])
-        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1 if len(sizes) else []
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            yield batch.slice(a, b - a)
-
-
 def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, token, token before it) of all texts, with END after each text's words."""
     rows, _, numbers = batch_words(texts)
@@ -140,7 +131,7 @@ def learn(docs: DataFrame, *, text: str = "text") -> Model:
     path = _local(work_dir(spark, "bigrams"))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             _, tokens, before = _tokens(batch.column(0).to_pylist())
             keys, first, counts = _summed(_pair_keys(before, tokens), np.ones(len(tokens), np.int64))
             before, tokens = before[first], tokens[first]
@@ -273,7 +264,7 @@ def score(docs: DataFrame, model: Model, *, id: str = "doc_id", text: str = "tex
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         arrays = _Arrays(model.path, model.bits)
-        for batch in _slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             if not batch.num_rows:
                 continue
             rows, tokens, before = _tokens(batch.column(1).to_pylist())

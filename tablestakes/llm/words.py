@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -69,3 +70,13 @@ def batch_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.n
     starts, numbers = word_numbers(b"\n".join(t or b"" for t in texts))
     rows = np.searchsorted(begins, starts, side="right") - 1
     return rows, starts - begins[rows] if len(rows) else starts, numbers
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut to about ``size`` bytes of text in the last column, so that
+    numbers for each word stay few at a time; a longer text is alone."""
+    for batch in batches:
+        sizes = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.columns[-1]])
+        cuts = np.flatnonzero(np.diff(sizes // size)) + 1 if len(sizes) else []
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            yield batch.slice(a, b - a)
