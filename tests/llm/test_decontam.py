@@ -4,8 +4,6 @@ import itertools
 import random
 import re
 
-import numpy as np
-
 from tablestakes.llm import decontam
 
 
