@@ -3,7 +3,8 @@
 Each function takes a session and the folder holding the input tables
 (``hand_logs.parquet``: raw log files as ``path, modified_at, size,
 content``; ``log_drops.parquet``: log deliveries as ``path, arrived_at, size,
-content``; ``player_hands.parquet``: a converted table) and returns a
+content``; ``final_logs.parquet``: logs of finished tournaments, shaped like
+``hand_logs``; ``player_hands.parquet``: a converted table) and returns a
 DataFrame.  Jobs that write tables put them in a fresh folder under the
 session's ``spark.checkpoint.dir`` and return what they wrote.
 """
@@ -18,12 +19,14 @@ from tablestakes.operators import dimensions as dims
 from tablestakes.operators import events as ev
 from tablestakes.operators import extract as ex
 from tablestakes.operators import hands as hd
+from tablestakes.operators import play
 from tablestakes.operators import privacy as pv
 from tablestakes.operators import reports as rp
 from tablestakes.operators.strength import build_fact_player_action, with_hand_strength
 from tablestakes.operators.validate import quarantine_hands
 from tablestakes.plans import convert as cv
 from tablestakes.plans import model as md
+from tablestakes.plans.recover import recover_failed
 from tablestakes.schemas import PLAYER_HANDS
 from tablestakes.session import frozen, work_dir
 from tablestakes.sources import logs as lg
@@ -33,8 +36,8 @@ from tablestakes.streaming.ingest import IncrementalIngest
 SALT = "salt"
 
 
-def _hand_logs(spark: SparkSession, tables: str) -> DataFrame:
-    return lg.spread_thin_input(spark.read.parquet(f"{tables}/hand_logs.parquet"))
+def _hand_logs(spark: SparkSession, tables: str, name: str = "hand_logs") -> DataFrame:
+    return lg.spread_thin_input(spark.read.parquet(f"{tables}/{name}.parquet"))
 
 
 def _player_hands(spark: SparkSession, tables: str) -> DataFrame:
@@ -184,6 +187,27 @@ def tournament_finishes_from_logs(spark: SparkSession, tables: str) -> DataFrame
     return dims.dim_final_rank_parts(rows)
 
 
+def recover_failed_logs(spark: SparkSession, tables: str) -> DataFrame:
+    """Convert both log tables strictly, then add the good hands of failed files;
+    returns the rows added."""
+    out = work_dir(spark, "recovery")
+    logs = _hand_logs(spark, tables).unionByName(_hand_logs(spark, tables, "final_logs"))
+    book = cv.convert_folder(spark, logs, f"{out}/player_hands", f"{out}/quarantine", f"{out}/ledger")
+    failed = book.where("status = 'FAIL'")
+    return recover_failed(spark, logs, failed, f"{out}/player_hands", f"{out}/bad_hands", f"{out}/recovery_ledger")
+
+
+def satellite_ticket_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Tickets won in satellites against the winners' prizes."""
+    files = hd.file_frame(lg.scan_logs(_hand_logs(spark, tables, "final_logs")))
+    return play.satellite_tickets(hd.hand_rows(files))
+
+
+def owner_roi(spark: SparkSession, tables: str) -> DataFrame:
+    """Each owner's return on investment over their finished tournaments."""
+    return play.owner_roi(cv.convert(_hand_logs(spark, tables, "final_logs")).player_hands)
+
+
 # ------------------------------------------------------------------- modeling
 
 
@@ -308,6 +332,14 @@ def shared_hand_report(spark: SparkSession, tables: str) -> DataFrame:
     return rp.shared_hand_report(_player_hands(spark, tables))
 
 
+def player_tendencies(spark: SparkSession, tables: str) -> DataFrame:
+    return play.player_tendencies(_player_hands(spark, tables))
+
+
+def preflop_line_profit(spark: SparkSession, tables: str) -> DataFrame:
+    return play.preflop_line_profit(_player_hands(spark, tables))
+
+
 # -------------------------------------------------------------------- privacy
 
 
@@ -395,3 +427,9 @@ def merge_dim_final_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 def append_fact_incremental(spark: SparkSession, tables: str) -> DataFrame:
     return _ingest(spark, tables).fact()
+
+
+def ingest_dim_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """Compact the dimensions of a finished ingest; one row per dimension with its
+    size and the rows in which it differs from its parts."""
+    return _ingest(spark, tables).compact_dimensions()

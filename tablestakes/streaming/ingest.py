@@ -102,18 +102,72 @@ class IncrementalIngest:
         df = self.spark.read.parquet(self.layout.ledger)
         return df.select("path", "arrived_at", "status", "reason", "hands", "added_hands")
 
+    def _dim_parts(self, name: str) -> DataFrame:
+        """The parts of a dimension: its latest complete snapshot, if any, and the
+        batches after it."""
+        path = getattr(self.layout, name)
+        parts = self.spark.read.parquet(path)
+        done = self._snapshot(name)
+        if done is None:
+            return parts.drop("batch")
+        newer = parts.where(F.col("batch") > done).drop("batch")
+        return self.spark.read.parquet(f"{path}_snapshots/through-{done}").unionByName(newer)
+
+    def _snapshot(self, name: str) -> int | None:
+        """The last batch that the latest complete snapshot holds."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{getattr(self.layout, name)}_snapshots/through-*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return max((int(f.getPath().getParent().getName().removeprefix("through-")) for f in found or []), default=None)
+
+    def _merged(self, name: str) -> DataFrame:
+        """Parts of a dimension with every key once, still mergeable."""
+        parts = self._dim_parts(name)
+        if name == "dim_tournament":
+            return dims.merge_dim_tournament_parts(parts)
+        if name == "dim_hand":
+            return parts.groupBy("Owner", "TournID", "HandID").agg(F.min("_h").alias("_h"))
+        return dims.dim_final_rank_parts(parts)
+
     def dim_tournament(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.layout.dim_tournament).drop("batch")
-        return dims.finish_dim_tournament(dims.merge_dim_tournament_parts(parts))
+        return dims.finish_dim_tournament(self._merged("dim_tournament"))
 
     def dim_hand(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.layout.dim_hand).drop("batch")
-        merged = parts.groupBy("Owner", "TournID", "HandID").agg(F.min("_h").alias("_h"))
-        return dims.finish_dim_hand(merged)
+        return dims.finish_dim_hand(self._merged("dim_hand"))
 
     def dim_final_rank(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.layout.dim_final_rank).drop("batch")
-        return parts.groupBy("Owner", "TournID", "Player").agg(F.max("FinalRank").alias("FinalRank"), F.max("Prize").alias("Prize"))
+        return self._merged("dim_final_rank")
+
+    def compact_dimensions(self) -> DataFrame:
+        """Rewrite the parts of each dimension as one snapshot with every key once.
+
+        A snapshot counts from the moment its _SUCCESS file exists; until then
+        readers use the parts, and afterwards only parts of later batches.  The
+        parts it replaces stay on disk, unread.  Call it between runs.
+
+        Returns (table_name, row_count, tournaments, differing_rows), where the
+        last compares the dimension with its parts as read before.
+        """
+        reports = []
+        for name in ("dim_tournament", "dim_hand", "dim_final_rank"):
+            before = getattr(self, name)()
+            path = getattr(self.layout, name)
+            last = self.spark.read.parquet(path).agg(F.max("batch")).first()[0]
+            if last != self._snapshot(name):
+                self._merged(name).write.mode("overwrite").parquet(f"{path}_snapshots/through-{last}")
+            after = getattr(self, name)()
+            # Each row counts +1 in one table and -1 in the other.
+            signed = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+            rows = signed.groupBy(*after.columns).agg(F.count_if(F.col("n") > 0).alias("rows"), F.abs(F.sum("n")).alias("odd"))
+            tournaments = rows.groupBy("Owner", "TournID").agg(F.sum("rows").alias("rows"), F.sum("odd").alias("odd"))
+            reports.append(
+                tournaments.agg(
+                    F.lit(name).alias("table_name"),
+                    F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                    F.count_if(F.col("rows") > 0).alias("tournaments"),
+                    F.coalesce(F.sum("odd"), F.lit(0)).alias("differing_rows"),
+                )
+            )
+        return reports[0].union(reports[1]).union(reports[2])
 
     def fact(self) -> DataFrame:
         """Each hand's events from the latest batch that modeled it."""

@@ -63,3 +63,25 @@ def test_batches_and_restart_match_batch_builds(spark, data_dir, tmp_path):
     assert _rows(ingest.dim_hand()) == _rows(build_dim_hand(sink))
     assert _rows(ingest.dim_final_rank()) == _rows(build_dim_final_rank(sink))
     assert _rows(ingest.fact()) == _rows(build_fact_player_action(sink))
+
+
+def test_ingest_goes_on_after_compaction(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    base = load_player_hands(spark, f"{tables}/player_hands.parquet")
+    later, src = tmp_path / "later", tmp_path / "src"
+    later.mkdir()
+    src.mkdir()
+    _stage(tables, later, 2)
+    ingest = IncrementalIngest(spark, base, str(tmp_path / "state"))
+    for part in sorted(later.iterdir()):
+        (src / part.name).write_bytes(part.read_bytes())
+        ingest.run(str(src))
+        report = ingest.compact_dimensions().collect()
+        assert _rows(ingest.compact_dimensions()) == sorted(map(tuple, report), key=repr)  # again: no change
+        assert [r.differing_rows for r in report] == [0, 0, 0]
+        assert len({r.tournaments for r in report}) == 1
+
+    sink = base.unionByName(ingest.added_rows())
+    assert _rows(ingest.dim_tournament()) == _rows(build_dim_tournament(sink))
+    assert _rows(ingest.dim_hand()) == _rows(build_dim_hand(sink))
+    assert _rows(ingest.dim_final_rank()) == _rows(build_dim_final_rank(sink))
