@@ -26,8 +26,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document has."""
-    kept = passages.without_repeated_lines(docs)
+    """Documents without the passages that an earlier place has."""
+    kept = passages.without_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

@@ -6,7 +6,7 @@ Each module holds one operator that takes and returns DataFrames:
 * ``simhash``     groups of near-duplicate texts by 64-bit fingerprints
 * ``archive``     WARC archives of web pages and their merged capture index
 * ``decontam``    benchmark passages inside training texts, substitutions allowed
-* ``passages``    repeated lines removed from all but one text
+* ``passages``    repeated lines and sentences removed from all but one text
 * ``language``    language of a text by compression
 * ``urls``        allow and block rules for URLs
 * ``perplexity``  n-gram language model scores

@@ -1,6 +1,6 @@
-"""Lines that repeat across a corpus, kept only where they come first.
+"""Lines and runs of sentences that repeat across a corpus, kept only where they come first.
 
-Every line long enough is normalised and hashed in the task that reads its
+Every unit long enough is normalised and hashed in the task that reads its
 text.  The digests are grouped over the whole corpus to find the earliest place
 of each, and every other place is removed by its character offsets, so the rest
 of a text stays as it was.
@@ -9,6 +9,7 @@ of a text stays as it was.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,29 +22,65 @@ from tablestakes.llm.columns import free_name
 from tablestakes.session import frozen
 
 MIN_WORDS = 10
+MIN_SENTENCE = 4
+_NEXT_SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
 
-def lines_of(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, length, digest) of each line with ``min_words`` words or more.
-    Case and the kind and amount of white space don't count."""
-    start = 0
-    for line in text.split("\n"):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            yield start, len(line), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-        start += len(line) + 1
+def _digest(words: str) -> bytes:
+    return hashlib.blake2b(words.encode(), digest_size=16).digest()
+
+
+def _sentences(line: str) -> Iterator[tuple[int, list[str]]]:
+    """(start, words) of each sentence; one of under MIN_SENTENCE words is joined
+    with the next."""
+    start, words = 0, []
+    at = 0
+    for end in [*(m.end() for m in _NEXT_SENTENCE.finditer(line)), len(line)]:
+        words += line[at:end].lower().split()
+        at = end
+        if len(words) >= MIN_SENTENCE or end == len(line) and words:
+            yield start, words
+            start, words = end, []
+
 
+def units_of(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
+    """(start, length, digest) of every unit of ``min_words`` words or more.
 
-def _lines(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    A unit is a whole line or, from each sentence of a line on, the shortest run of
+    sentences that is long enough.  A passage set into another line thus has units
+    of its own, whatever stands around it.  Case and the kind and amount of white
+    space don't count.
+    """
+    begin = 0
+    for line in text.split("\n"):
+        found = list(_sentences(line))
+        if sum(len(words) for _, words in found) >= min_words:
+            starts = [start for start, _ in found] + [len(line)]
+            texts = [" ".join(words) for _, words in found]
+            yield begin, len(line), _digest(" ".join(texts))
+            last, n = 0, 0
+            for first in range(len(found)):
+                while n < min_words and last < len(found):
+                    n += len(found[last][1])
+                    last += 1
+                if n < min_words:
+                    break
+                if last - first < len(found):
+                    yield begin + starts[first], starts[last] - starts[first], _digest(" ".join(texts[first:last]))
+                n -= len(found[first][1])
+        begin += len(line) + 1
+
+
+def _units(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
     schema = pa.schema([("doc", to_arrow_type(docs.schema[id].dataType)), ("start", pa.int64()), ("length", pa.int64()), ("digest", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for k, text in enumerate(batch.column(1)):
-                lines = list(lines_of(text.as_py() or "", min_words))
-                found += lines
-                rows += [k] * len(lines)
+                units = list(units_of(text.as_py() or "", min_words))
+                found += units
+                rows += [k] * len(units)
             starts, lengths, digests = zip(*found) if found else ((), (), ())
             ids = batch.column(0).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(digests, pa.binary())], schema=schema)
@@ -52,48 +89,56 @@ def _lines(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
     return rows.mapInArrow(cut, f"doc {docs.schema[id].dataType.simpleString()}, start long, length long, digest binary")
 
 
-def repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Every place of a line that has an equal one earlier in the corpus.
+def repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Every place of a line or run of sentences that has an equal one earlier in the corpus.
 
-    Texts are ranked by ``id``, lines within a text by their offset; the first
-    place of a line is not returned.  Lines of fewer than ``min_words`` words are
+    Texts are ranked by ``id``, places within a text by their offset; the first
+    place of a unit is not returned.  Units of fewer than ``min_words`` words are
     left alone, since unrelated texts share them.  Null and empty texts have no
-    lines, rows without an id none that could be removed.  Rows that repeat an
+    units, rows without an id none that could be removed.  Rows that repeat an
     id are one text of that id: equal places in them count once.
 
     Returns (``id``, start, length, first_id, first_start), with character offsets
-    in the text.
+    in the text.  Places in one text can overlap.
     """
-    lines = frozen(_lines(docs.where(F.col(id).isNotNull()), id, text, min_words), "lines")
+    units = frozen(_units(docs.where(F.col(id).isNotNull()), id, text, min_words), "units")
     place = F.struct("doc", "start")
-    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = first.where("first < last").select("digest", "first")
-    later = lines.join(first, "digest").where(place > F.col("first")).distinct()
+    later = units.join(first, "digest").where(place > F.col("first")).distinct()
     return later.select(
         F.col("doc").alias(id), "start", "length", F.col("first.doc").alias("first_" + id), F.col("first.start").alias("first_start")
     )
 
 
 def without(text: str | None, starts: list[int] | None, lengths: list[int] | None) -> str | None:
-    """``text`` without the given lines and the line feed that ends each."""
+    """``text`` without the given places, which may overlap; where a whole line goes,
+    so does the line feed that ends it."""
     if text is None or starts is None:
         return text
-    kept, at = [], 0
+    spans: list[list[int]] = []
     for start, length in sorted(zip(starts, lengths)):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], start + length)
+        else:
+            spans.append([start, start + length])
+    kept, at = [], 0
+    for start, end in spans:
         kept.append(text[at:start])
-        at = start + length + 1
+        whole = (start == 0 or text[start - 1] == "\n") and text[end : end + 1] == "\n"
+        at = end + whole
     return "".join([*kept, text[at:]])
 
 
-def without_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every repeated line removed from all texts but the first.
+def without_repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with every repeated passage removed from all texts but the first.
 
-    Texts without a repeated line are unchanged, byte for byte.  Texts that lose
+    Texts without a repeated passage are unchanged, byte for byte.  Texts that lose
     all their words are dropped.  Columns and their order stay.
     """
-    spans = repeated_lines(docs, id=id, text=text, min_words=min_words)
+    spans = repeated_passages(docs, id=id, text=text, min_words=min_words)
     cuts = free_name(docs, "cuts")
-    spans = frozen(spans.groupBy(id).agg(F.collect_list(F.struct("start", "length")).alias(cuts)), "repeated-lines")
+    spans = frozen(spans.groupBy(id).agg(F.collect_list(F.struct("start", "length")).alias(cuts)), "repeated-passages")
 
     @F.pandas_udf("string")
     def trimmed(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:

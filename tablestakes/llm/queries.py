@@ -41,8 +41,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of documents that an earlier document has."""
-    return passages.repeated_lines(table(spark, folder, "documents"))
+    """Lines and runs of sentences that an earlier place has."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
 
 
 def _remainder(docs: DataFrame, parts: int):

@@ -29,10 +29,10 @@ def test_repeated_lines(spark):
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for i in range(120)]
     rows += [(200, None), (201, ""), (202, "\n"), (203, "a  B \tc d\r"), (204, "A b c d"), (205, "é\n" * 3 + "x y z w v\n" * 3000)]
     docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, start long")
-    got = passages.repeated_lines(docs, min_words=4)
+    got = passages.repeated_passages(docs, min_words=4)
     places, texts = plain(rows, 4)
     assert {tuple(r) for r in got.collect()} == places and places
-    kept = passages.without_repeated_lines(docs, min_words=4)
+    kept = passages.without_repeated_passages(docs, min_words=4)
     assert kept.columns == docs.columns
     left = {r.doc_id: r.text for r in kept.collect()}
     changed = {p[0] for p in places}
@@ -47,7 +47,31 @@ def test_repeated_lines(spark):
 
 def test_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c\nd")], "doc_id int, text string")
-    assert [tuple(r) for r in passages.repeated_lines(docs, min_words=3).collect()] == [(2, 0, 5, 1, 0)]
-    kept = passages.without_repeated_lines(docs, min_words=3).collect()
+    assert [tuple(r) for r in passages.repeated_passages(docs, min_words=3).collect()] == [(2, 0, 5, 1, 0)]
+    kept = passages.without_repeated_passages(docs, min_words=3).collect()
     assert sorted(r.text for r in kept) == ["a b c"] * 4 + ["d"]
-    assert passages.without_repeated_lines(docs.limit(0)).collect() == []
+    assert passages.without_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_passage_set_into_other_lines(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    # Made-up prose: sentences of one to 20 words.
+    prose = lambda n: " ".join(" ".join(word() for _ in range(rng.randint(1, 20))) + "." for _ in range(n))
+    shared = prose(12)
+    texts = [prose(3) + " " + word() + " " + shared + " " + prose(3) for _ in range(5)] + [prose(9) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeated_passages(docs).collect()}
+    assert left[0] == texts[0] and all(left[i] == texts[i] for i in range(5, 10))
+    inner = shared.split(". ")
+    for i in range(1, 5):
+        before, after = texts[i].split(shared)
+        assert left[i].startswith(before) and left[i].endswith(after)
+        assert len(left[i]) - len(before + after) <= len(shared) / 2
+        assert not any(s in left[i] for s in inner[3:-3])
+
+
+def test_overlapping_places():
+    assert passages.without("a. b. c\nd\ne", [0, 3, 8], [6, 4, 1]) == "e"
+    assert passages.without("a. b. c\nd", [3], [3]) == "a. c\nd"
+    assert passages.without("a", None, None) == "a"
