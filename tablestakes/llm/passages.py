@@ -23,6 +23,8 @@ from tablestakes.session import frozen
 
 MIN_WORDS = 10
 MIN_SENTENCE = 4
+HOT = 1000
+SPREAD = 256
 _NEXT_SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
 
@@ -103,9 +105,16 @@ def repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text"
     """
     units = frozen(_units(docs.where(F.col(id).isNotNull()), id, text, min_words), "units")
     place = F.struct("doc", "start")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first < last").select("digest", "first")
-    later = units.join(first, "digest").where(place > F.col("first")).distinct()
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+    first = frozen(first.where("first < last").select("digest", "first", "n"), "repeated-units")
+    # Fewer than HOT units can each be over 1/HOT of all repeated places, so their
+    # list is small; their places are dealt to SPREAD groups instead of one.
+    places = first.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(first.where(F.col("n") * HOT > places).select("digest", F.lit(SPREAD).alias("spread")))
+    spread = F.coalesce("spread", F.lit(1))
+    dealt = units.join(hot, "digest", "left").withColumn("deal", F.pmod(F.xxhash64("doc", "start"), spread).cast("int"))
+    first = first.join(hot, "digest", "left").select("digest", "first", F.explode(F.sequence(F.lit(0), spread - 1)).alias("deal"))
+    later = dealt.join(first, ["digest", "deal"]).where(place > F.col("first")).distinct()
     return later.select(
         F.col("doc").alias(id), "start", "length", F.col("first.doc").alias("first_" + id), F.col("first.start").alias("first_start")
     )
