@@ -32,6 +32,7 @@ from tablestakes.session import frozen, work_dir
 from tablestakes.sources import logs as lg
 from tablestakes.sources.tables import load_player_hands, unmodelable
 from tablestakes.streaming.ingest import IncrementalIngest
+from tablestakes.streaming.release import SharedRelease
 
 SALT = "salt"
 
@@ -433,3 +434,15 @@ def ingest_dim_compaction(spark: SparkSession, tables: str) -> DataFrame:
     """Compact the dimensions of a finished ingest; one row per dimension with its
     size and the rows in which it differs from its parts."""
     return _ingest(spark, tables).compact_dimensions()
+
+
+def extend_shared_release(spark: SparkSession, tables: str) -> DataFrame:
+    """Release the existing table, ingest the deliveries and extend the release by
+    them; returns the released fact."""
+    ingest = IncrementalIngest(spark, _player_hands(spark, tables), work_dir(spark, "ingest"))
+    release = SharedRelease(ingest, work_dir(spark, "release"), SALT)
+    ingest.initialize()
+    release.extend()
+    ingest.run(f"{tables}/{{log_drops.parquet}}")
+    release.extend()
+    return release.table("fact_player_action")

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tablestakes.operators.dimensions import build_dim_final_rank, build_dim_hand, build_dim_tournament
+from tablestakes.operators.privacy import anonymize_table
 from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.sources.tables import load_player_hands
 from tablestakes.streaming.ingest import IncrementalIngest
+from tablestakes.streaming.release import SharedRelease
 
 KEY = ["Owner", "TournID", "HandID", "Player"]
 
@@ -85,3 +87,30 @@ def test_ingest_goes_on_after_compaction(spark, data_dir, tmp_path):
     assert _rows(ingest.dim_tournament()) == _rows(build_dim_tournament(sink))
     assert _rows(ingest.dim_hand()) == _rows(build_dim_hand(sink))
     assert _rows(ingest.dim_final_rank()) == _rows(build_dim_final_rank(sink))
+
+
+def test_extended_release_equals_one_made_at_once(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    base = load_player_hands(spark, f"{tables}/player_hands.parquet")
+    src = tmp_path / "src"
+    src.mkdir()
+    _stage(tables, src, 2)
+    ingest = IncrementalIngest(spark, base, str(tmp_path / "state"))
+    release = SharedRelease(ingest, str(tmp_path / "release"), "pepper")
+    ingest.initialize()
+    release.extend()
+    before = release.through()
+    ingest.run(str(src), max_files_per_trigger=1)
+    release.extend()
+    after = release.through()
+    release.extend()  # nothing new
+    assert before == 0 < after == release.through()
+
+    sink = base.unionByName(ingest.added_rows())
+    clear = {"fact_player_action": build_fact_player_action, "dim_tournament": build_dim_tournament, "dim_hand": build_dim_hand}
+    for name, build in clear.items():
+        whole = anonymize_table(build(sink), "pepper", "full")
+        assert release.table(name).columns == whole.columns
+        assert _rows(release.table(name)) == _rows(whole)
+    counts = {(r.table_name, r.column_name): r.distinct_values for r in release.manifest().collect()}
+    assert counts["dim_tournament", "TournID"] == release.table("dim_tournament").select("TournID").distinct().count()
