@@ -22,7 +22,6 @@ from tablestakes.llm.columns import free_name
 from tablestakes.session import frozen
 
 MIN_WORDS = 10
-MIN_SENTENCE = 4
 HOT = 1000
 SPREAD = 256
 _NEXT_SENTENCE = re.compile(r"(?<=[.!?])\s+")
@@ -33,16 +32,12 @@ def _digest(words: str) -> bytes:
 
 
 def _sentences(line: str) -> Iterator[tuple[int, list[str]]]:
-    """(start, words) of each sentence; one of under MIN_SENTENCE words is joined
-    with the next."""
-    start, words = 0, []
-    at = 0
+    """(start, words) of each sentence, however short."""
+    start = 0
     for end in [*(m.end() for m in _NEXT_SENTENCE.finditer(line)), len(line)]:
-        words += line[at:end].lower().split()
-        at = end
-        if len(words) >= MIN_SENTENCE or end == len(line) and words:
+        if words := line[start:end].lower().split():
             yield start, words
-            start, words = end, []
+        start = end
 
 
 def units_of(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:

@@ -71,6 +71,13 @@ def test_passage_set_into_other_lines(spark):
         assert not any(s in left[i] for s in inner[3:-3])
 
 
+def test_short_sentence_before_a_repeated_one(spark):
+    long = " ".join(f"w{i}" for i in range(60)) + "."
+    docs = spark.createDataFrame([(1, f"Unlike this one. {long}"), (2, f"See this. {long} New end.")], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeated_passages(docs).collect()}
+    assert left == {1: f"Unlike this one. {long}", 2: "See this. New end."}
+
+
 def test_overlapping_places():
     assert passages.without("a. b. c\nd\ne", [0, 3, 8], [6, 4, 1]) == "e"
     assert passages.without("a. b. c\nd", [3], [3]) == "a. c\nd"
