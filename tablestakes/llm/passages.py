@@ -1,4 +1,4 @@
-"""Lines and runs of sentences that repeat across a corpus, kept only where they come first.
+"""Runs of lines and sentences that repeat across a corpus, kept only where they come first.
 
 Every unit long enough is normalised and hashed in the task that reads its
 text.  The digests are grouped over the whole corpus to find the earliest place
@@ -19,53 +19,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tablestakes.llm.columns import free_name
+from tablestakes.llm.words import HAN, MARKS, THAI, UNSPACED, count_words
 from tablestakes.session import frozen
 
 MIN_WORDS = 10
 HOT = 1000
 SPREAD = 256
-_NEXT_SENTENCE = re.compile(r"(?<=[.!?])\s+")
+_ENDS = re.compile(r"[.!?\n](?:(?<=\n)\s*|\s+)")
+# Thai and Lao part sentences by a space.
+_UNSPACED_ENDS = re.compile(r"[.!?]\s+|[。！？｡།။។]+[」』”’）]*\s*|(?<=[฀-໿]) +|\n\s*")
+_UNSPACED_GAP = re.compile(rf"(?<=[{HAN}{THAI}{MARKS}])\s+(?=[{HAN}{THAI}{MARKS}])")
 
 
 def _digest(words: str) -> bytes:
     return hashlib.blake2b(words.encode(), digest_size=16).digest()
 
 
-def _sentences(line: str) -> Iterator[tuple[int, list[str]]]:
-    """(start, words) of each sentence, however short."""
+def _pieces(text: str, ends: re.Pattern) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, whether a sentence or paragraph ends there) of what lies between
+    sentence ends and line feeds."""
     start = 0
-    for end in [*(m.end() for m in _NEXT_SENTENCE.finditer(line)), len(line)]:
-        if words := line[start:end].lower().split():
-            yield start, words
-        start = end
+    for m in ends.finditer(text):
+        feed = text.find("\n", m.start(), m.end())
+        if feed < 0:
+            yield start, m.end(), True
+            start = m.end()
+        else:
+            last = text.rfind("\n", feed, m.end())
+            yield start, feed, feed > m.start() or last > feed
+            start = last + 1
+    yield start, len(text), True
+
+
+def _runs(cuts: list[int], before: list[float], least: float) -> Iterator[tuple[int, int]]:
+    """Every stretch between two of ``cuts`` that has ``least`` words, but fewer
+    without its first or without its last part.  Together they cover all of any
+    longer stretch.  ``before`` has the number of words before each cut."""
+    a = 0
+    for b in cuts[1:]:
+        if before[b] - before[cuts[a]] < least:
+            if a:
+                yield cuts[a - 1], b
+            continue
+        while before[b] - before[cuts[a]] >= least:
+            yield cuts[a], b
+            a += 1
 
 
 def units_of(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
     """(start, length, digest) of every unit of ``min_words`` words or more.
 
-    A unit is a whole line or, from each sentence of a line on, the shortest run of
-    sentences that is long enough.  A passage set into another line thus has units
-    of its own, whatever stands around it.  Case and the kind and amount of white
-    space don't count.
+    A unit is a run of neighbouring lines and sentences that is just long enough:
+    without its first or without its last one it would be too short.  A passage
+    thus has units of its own, whatever stands around it and however short its lines
+    are.  Runs of whole sentences are also taken without regard to single line feeds, so a
+    passage may be wrapped at another width.  Case and the kind and amount of white
+    space don't count.  Scripts without spaces are measured by their characters.
     """
-    begin = 0
-    for line in text.split("\n"):
-        found = list(_sentences(line))
-        if sum(len(words) for _, words in found) >= min_words:
-            starts = [start for start, _ in found] + [len(line)]
-            texts = [" ".join(words) for _, words in found]
-            yield begin, len(line), _digest(" ".join(texts))
-            last, n = 0, 0
-            for first in range(len(found)):
-                while n < min_words and last < len(found):
-                    n += len(found[last][1])
-                    last += 1
-                if n < min_words:
-                    break
-                if last - first < len(found):
-                    yield begin + starts[first], starts[last] - starts[first], _digest(" ".join(texts[first:last]))
-                n -= len(found[first][1])
-        begin += len(line) + 1
+    unspaced = not text.isascii() and UNSPACED.search(text)
+    spans, texts, before, sentences = [], [], [0], [0]
+    for start, end, whole in _pieces(text, _UNSPACED_ENDS if unspaced else _ENDS):
+        if words := text[start:end].lower().split():
+            spans.append((start, end))
+            texts.append(" ".join(words))
+            before.append(before[-1] + (count_words(texts[-1]) if unspaced else len(words)))
+        if whole and sentences[-1] < len(spans):
+            sentences.append(len(spans))
+    if before[-1] < min_words:
+        return
+    runs = dict.fromkeys(_runs(list(range(len(before))), before, min_words))
+    if len(sentences) < len(before):
+        runs |= dict.fromkeys(_runs(sentences, before, min_words))
+    for a, b in runs:
+        run = " ".join(texts[a:b])
+        start = spans[a][0]
+        yield start, spans[b - 1][1] - start, _digest(_UNSPACED_GAP.sub("", run) if unspaced else run)
 
 
 def _units(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
@@ -87,10 +115,10 @@ def _units(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Every place of a line or run of sentences that has an equal one earlier in the corpus.
+    """Every place of a run of lines or sentences that has an equal one earlier in the corpus.
 
     Texts are ranked by ``id``, places within a text by their offset; the first
-    place of a unit is not returned.  Units of fewer than ``min_words`` words are
+    place of a unit is not returned, nor are places that overlap it.  Units of fewer than ``min_words`` words are
     left alone, since unrelated texts share them.  Null and empty texts have no
     units, rows without an id none that could be removed.  Rows that repeat an
     id are one text of that id: equal places in them count once.
@@ -99,7 +127,7 @@ def repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text"
     in the text.  Places in one text can overlap.
     """
     units = frozen(_units(docs.where(F.col(id).isNotNull()), id, text, min_words), "units")
-    place = F.struct("doc", "start")
+    place = F.struct("doc", "start", "length")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
     first = frozen(first.where("first < last").select("digest", "first", "n"), "repeated-units")
     # Fewer than HOT units can each be over 1/HOT of all repeated places, so their
@@ -109,7 +137,9 @@ def repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text"
     spread = F.coalesce("spread", F.lit(1))
     dealt = units.join(hot, "digest", "left").withColumn("deal", F.pmod(F.xxhash64("doc", "start"), spread).cast("int"))
     first = first.join(hot, "digest", "left").select("digest", "first", F.explode(F.sequence(F.lit(0), spread - 1)).alias("deal"))
-    later = dealt.join(first, ["digest", "deal"]).where(place > F.col("first")).distinct()
+    later = dealt.join(first, ["digest", "deal"]).where(place > F.col("first"))
+    overlapping = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("start") < F.col("first.start") + F.col("first.length"))
+    later = later.where(~overlapping).distinct()
     return later.select(
         F.col("doc").alias(id), "start", "length", F.col("first.doc").alias("first_" + id), F.col("first.start").alias("first_start")
     )

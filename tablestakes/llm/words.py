@@ -7,6 +7,7 @@ at white space, so memory follows the block size and not the longest text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,21 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Characters of scripts that set no spaces between words: Han and kana, with about
+# two to a word; Thai, Lao, Tibetan, Burmese and Khmer, with about four.
+HAN = "\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+THAI = "\u0e00-\u109f\u1780-\u17ff"
+MARKS = "\u3001-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65“”‘’…—"
+UNSPACED = re.compile(f"[{HAN}{THAI}]")
+_HAN, _THAI, _MARKS = re.compile(f"[{HAN}]"), re.compile(f"[{THAI}]"), re.compile(f"[{MARKS}]")
+
+
+def count_words(text: str) -> float:
+    """Words of a text in any script, from its characters where no spaces part them."""
+    text, han = _HAN.subn(" ", text)
+    text, thai = _THAI.subn(" ", text)
+    return len(_MARKS.sub(" ", text).split()) + han / 2 + thai / 4
+
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Every bit of ``h`` spread over all 64 bits (an invertible mix)."""

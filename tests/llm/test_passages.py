@@ -1,25 +1,44 @@
-"""Repeated lines against a single pass over the texts in order."""
+"""Repeated passages against a plain search through the texts in order."""
 
 import random
+import textwrap
 
 from tablestakes.llm import passages
 
 
+def runs(parts, least):
+    """parts: (start, end, words).  Runs that are too short without their first or last part."""
+    for i, (start, _, first) in enumerate(parts):
+        words = []
+        for _, end, last in parts[i:]:
+            words = words + last
+            if len(words) >= least:
+                if len(words) - len(first) >= least and len(words) - len(last) >= least:
+                    break
+                yield start, end - start, tuple(words)
+
+
 def plain(rows, least):
-    """rows: (id, text), each id once."""
+    """rows: (id, text), each id once, without full stops."""
     seen, places, texts = {}, set(), {}
     for i, text in sorted(r for r in rows if r[0] is not None):
-        kept, at = [], 0
+        at, lines, paragraphs, new = 0, [], [], True
+        for line in (text or "").split("\n"):
+            part = (at, at + len(line), line.lower().split())
+            at += len(line) + 1
+            if part[2]:
+                lines.append(part)
+                paragraphs.append(part if new else (paragraphs[-1][0], part[1], paragraphs.pop()[2] + part[2]))
+            new = not part[2]
+        for start, length, key in sorted({*runs(lines, least), *runs(paragraphs, least)}):
+            first = seen.setdefault(key, (i, start, length))
+            if first[0] != i or start >= first[1] + first[2]:
+                places.add((i, start, length, *first[:2]))
+        spans, at, texts[i] = [p[1:3] for p in places if p[0] == i], 0, []
         for line in (text or "").split("\n"):
-            key = tuple(line.lower().split())
-            if len(key) >= least and key in seen:
-                places.add((i, at, len(line), *seen[key]))
-            else:
-                if len(key) >= least:
-                    seen[key] = (i, at)
-                kept.append(line)
+            if not any(s <= at and at + len(line) <= s + n for s, n in spans):
+                texts[i].append(line)
             at += len(line) + 1
-        texts[i] = kept
     return places, texts
 
 
@@ -78,6 +97,27 @@ def test_short_sentence_before_a_repeated_one(spark):
     assert left == {1: f"Unlike this one. {long}", 2: "See this. New end."}
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    rng = random.Random(6)
+    made_up = lambda letters, n: "".join(rng.choices(letters, k=n))
+    words = [made_up("abcdefghij", 6) for _ in range(120)]
+    verse = "\n".join(" ".join(words[i : i + 8]) for i in range(0, 120, 8))
+    prose = " ".join(" ".join(words[i : i + 12]) + "." for i in range(0, 120, 12))
+    chinese = "".join(made_up("天地人山水火木金土日月星", 14) + "。" for _ in range(6))
+    thai = " ".join(made_up("กขคงจฉชซ", 30) for _ in range(5))
+    texts = []
+    for k, shared in enumerate((verse, verse.replace("\n", "\n\n"), textwrap.fill(prose, 45), chinese, thai)):
+        texts += [shared, f"One{k}.\n{shared}\nEnd{k}"]
+    texts += ["Three. " + textwrap.fill(prose, 70), "三。" + textwrap.fill(chinese, 20), "好的。", "好的。", "ขอบคุณ", "ขอบคุณ"]
+    texts += ["la la la\n" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeated_passages(docs).collect()}
+    assert [left.get(i) for i in (0, 4, 6, 8)] == [texts[i] for i in (0, 4, 6, 8)]
+    assert 2 not in left and all(left[2 * k + 1].split() == [f"One{k}.", f"End{k}"] for k in range(5))
+    assert [left[i].strip() for i in range(10, 16)] == ["Three.", "三。", "好的。", "好的。", "ขอบคุณ", "ขอบคุณ"]
+    assert left[16].split("\n")[:-1] == ["la la la"] * 4
+
+
 def test_overlapping_places():
     assert passages.without("a. b. c\nd\ne", [0, 3, 8], [6, 4, 1]) == "e"
     assert passages.without("a. b. c\nd", [3], [3]) == "a. c\nd"
