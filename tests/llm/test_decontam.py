@@ -8,9 +8,11 @@ from tablestakes.llm import decontam
 
 
 def plain(text, item, n=13, replaced=2):
-    """Word positions of ``text`` in windows that agree with ``item``."""
+    """Word positions of ``text`` in windows that agree with ``item``, or with all of a shorter one."""
     a, b = (re.findall(r"[^\W_]+", (t or "").lower()) for t in (text, item))
     found = set()
+    if 0 < len(b) < n:
+        n, replaced = len(b), 0
     for i in range(len(a) - n + 1):
         for j in range(len(b) - n + 1):
             if sum(x != y for x, y in zip(a[i : i + n], b[j : j + n])) <= replaced:
@@ -50,6 +52,18 @@ def test_overlaps(spark):
     assert clean == set(range(len(texts))) - {i for i, _ in want}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Questions and texts made up for the test.
+    items = ["What is the capital of Peru?", "秘鲁的首都是哪里？", "เมืองหลวงของเปรูคืออะไร", "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏闰余成岁"]
+    texts = ["Quiz: what is the capital of Peru? Lima.", "问：秘鲁的首都是哪里？利马。", "ถาม เมืองหลวงของเปรูคืออะไร ลิมา", "他写道天地玄黄宇宙洪荒日月盈昃辰人列张寒来暑往秋收冬藏闰余成岁。"]
+    clean = ["What is the capital of Chile?", "智利的首都是哪里？", "เมืองหลวงของชิลีคืออะไร", "天地玄黄宇宙洪荒日月盈昃辰宿"]
+    docs = spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = {tuple(r) for r in decontam.benchmark_overlaps(docs, bench).collect()}
+    assert got == {(0, 0, 1, 6, 6), (1, 1, 1, 8, 8), (2, 2, 3, 23, 23), (3, 3, 3, 28, 27)}
+    assert {r.doc_id for r in decontam.without_benchmark(docs, bench).collect()} == {4, 5, 6, 7}
+
+
 def test_missing_ids_and_no_rows(spark):
     text = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id int, text string")
