@@ -25,14 +25,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestakes.llm.words import batch_words, mixed, slices, word_numbers
-from tablestakes.session import work_dir
+from tablestakes.llm.words import batch_words, mixed, slices
+from tablestakes.session import frozen, work_dir
 
 END = np.uint64(0x5CB3A5D7E1F09A4B)  # stands for the end of a text, and precedes its first word
 BUCKET_BYTES = 32 << 20  # of text, for each bucket of pairs
 SLICE_BYTES = 16 << 20
 HOT_SHARE = 0.001
-SAMPLE_TEXTS = 1000
 _BLOB = "bucket int, a binary, b binary, c binary, d binary"
 _BLOB_SCHEMA = pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in "abcd")])
 
@@ -102,15 +101,27 @@ def _local(path: str) -> str:
     return unquote(url.path)
 
 
-def _hot_words(texts: DataFrame, n: int) -> np.ndarray:
-    """Words that make up over HOT_SHARE of a sample of about SAMPLE_TEXTS texts.
-    They only decide how pairs are dealt to tasks, not what is counted."""
-    words = texts.sample(min(1.0, SAMPLE_TEXTS / max(1, n)), seed=1).select(F.explode(F.split("text", r"\s+")).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") > HOT_SHARE * total).collect()
-    numbers = [word_numbers(r.word.encode())[1][:1] for r in frequent]
-    return np.unique(np.concatenate([*numbers, [END]]).astype(np.uint64))
+def _hot_words(texts: DataFrame) -> np.ndarray:
+    """Every word that makes up over HOT_SHARE of all texts, and none of under half of that.
+    They only decide how pairs are dealt to tasks, not what is counted.
+
+    Tasks pass on the words over half the share of a slice of text.  What a word
+    loses in other slices is under half the share of them, so the rest is enough."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, SLICE_BYTES):
+            numbers = batch_words(batch.column(0).to_pylist())[2]
+            words, counts = np.unique(numbers, return_counts=True)
+            often = counts > HOT_SHARE / 2 * len(numbers)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*words[often].view(np.int64), None], pa.int64()), pa.array([*counts[often], len(numbers)], pa.int64())], ["word", "n"]
+            )
+
+    found = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(frequent, "word long, n long")
+    counts = frozen(found.groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
+    total = counts.where("word IS NULL").first()
+    hot = counts.where("word IS NOT NULL").where(F.col("n") > HOT_SHARE / 2 * (total.n if total else 0)).collect()
+    return np.unique(np.append(np.array([r.word for r in hot], np.int64).view(np.uint64), END))
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -125,9 +136,9 @@ def learn(docs: DataFrame, *, text: str = "text") -> Model:
     """Count the model over all texts of ``docs``; null texts count as empty."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    n, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     bits = max(0, int((size or 0) / BUCKET_BYTES).bit_length())
-    hot = _hot_words(texts, n)
+    hot = _hot_words(texts)
     path = _local(work_dir(spark, "bigrams"))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

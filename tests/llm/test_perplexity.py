@@ -60,6 +60,13 @@ def test_scores(spark, monkeypatch):
         assert got[i][:3] == want[:3] and got[i][3:] == pytest.approx(want[3:], rel=1e-9)
 
 
+def test_words_frequent_in_one_text_are_spread(spark):
+    docs = spark.range(20_000).selectExpr("if(id % 4000 = 7, repeat(concat('only', id, ' '), 5000), concat('a', id)) AS text")
+    hot = perplexity.learn(docs).hot
+    _, words = word_numbers(b"only7 only4007 only8007 only12007 only16007 a1")
+    assert np.isin(words, hot).tolist() == [True] * 5 + [False]
+
+
 def test_probabilities_sum_to_one(spark):
     train = spark.createDataFrame([("a b a c b b a d",), ("a a b",)], "text string")
     model = perplexity.learn(train)
