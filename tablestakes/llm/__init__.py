@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``perplexity``  n-gram language model scores
 * ``quality``     learned decision lists over text statistics
 * ``mixing``      sources repeated or thinned to target weights
+* ``spelling``    misspelled words and their usual form
+* ``token_files`` token ids in binary files that can be read in part
+* ``lexical``     the best texts for each of a set of queries
 
 ``words``, ``components`` and ``columns`` are shared helpers; ``queries`` applies
 every operator to a folder of tables.

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tablestakes.llm import archive, decontam, language, mixing, passages, perplexity, quality, simhash, tokens, urls
-from tablestakes.session import work_dir
+from tablestakes.llm import (
+    archive, decontam, language, lexical, mixing, passages, perplexity, quality, simhash, token_files, tokens, urls
+)
+from tablestakes.session import frozen, work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, for context budgets."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return tokens.count_tokens(table(spark, folder, "documents"), tokenizer)
+    return tokens.count_tokens(table(spark, folder, "documents"), _tokenizer_file())
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +95,17 @@ def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder(docs, 10) == 0
     scored = perplexity.score(docs, perplexity.learn(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents encoded into token files, and what the files hold of each."""
+    path = work_dir(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), _tokenizer_file(), path)
+    texts = token_files.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    started = token_files.with_starts(frozen(texts, "stored-texts"))
+    return started.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
