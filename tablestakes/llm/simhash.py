@@ -6,12 +6,13 @@ cut into two-bit segments and each segment's number of set bits is a
 coordinate.  Flipping a bit moves the point by one step along one axis, so the
 Manhattan distance of two points never exceeds the number of differing bits.
 Points of nearby fingerprints therefore meet in the cells of a grid, where the
-fingerprints themselves are compared.
+fingerprints themselves are compared, as far as they are not yet in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from tablestakes.session import frozen
 
 SEED = 42
 _STRIPE = 1 << 16
+# Groups of coordinates in which fingerprints of one cell agree.  With more, fewer
+# unrelated fingerprints meet, but each enters more cells (70 with 4 bits and 4 groups).
+SAME = 4
 
 
 def fingerprint(text: bytes | None, shingle: int = 4) -> int:
@@ -62,39 +66,47 @@ def _point(bits: Column) -> Column:
     return one.bitwiseOR(F.shiftleft(bits.bitwiseAND(even).bitwiseAND(odd), 1))
 
 
-def _cells(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(part, cell, id, bits): the grid cells in which a fingerprint can meet others.
-
-    The coordinates are dealt to parts, so many that within one part at least
-    two close fingerprints are at most two steps apart.  Each enters its own cell
-    and those one step away; two steps apart, both enter the cell between them.
-    """
-    parts = max_bits // 3 + 1
-    out = None
-    for part in range(parts):
-        axes = range(32 * part // parts, 32 * (part + 1) // parts)
-        mask = sum(3 << (2 * k) for k in axes)
-        signed = lambda x: F.lit(x - (1 << 64) if x >> 63 else x).cast("long")
-        own = F.col("point").bitwiseAND(signed(mask))
-        count = lambda k: F.shiftrightunsigned("point", 2 * k).bitwiseAND(F.lit(3))
-        steps = [F.when(count(k) != no, own.bitwiseXOR(signed(x << (2 * k)))) for k in axes for no, x in ((2, 1), (0, 3))]
-        entered = prints.withColumn("point", _point(F.col("bits"))).select(
-            F.lit(part).alias("part"), F.explode(F.array(own, *steps)).alias("cell"), "id", "bits"
-        )
-        entered = entered.where("cell is not null")
-        out = entered if out is None else out.union(entered)
-    return out
-
-
-def linked(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """(a, b): ids of distinct fingerprints that differ in at most ``max_bits`` bits."""
-    a = _cells(prints, max_bits)
-    b = a.select("part", "cell", F.col("id").alias("other"), F.col("bits").alias("other_bits"))
-    near = (F.col("bits") < F.col("other_bits")) & (
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= max_bits
-    )
-    pairs = a.join(b, ["part", "cell"]).where(near)
-    return pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+def cells(prints: DataFrame, max_bits: int, same: int = SAME) -> DataFrame:
+    """(cell, bits): the cells of the grid in which a fingerprint can meet others.
+
+    The coordinates are dealt to max_bits + same groups.  Points at most max_bits steps
+    apart differ in at most so many groups, so they agree in ``same`` others.  For each
+    choice of so many groups there is a cell for every value of their coordinates."""
+    groups = max_bits + same
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    masks = [sum(3 << (2 * k) for k in range(32 * g // groups, 32 * (g + 1) // groups)) for g in range(groups)]
+    chosen = F.array(*[F.lit(signed(sum(c))).cast("long") for c in combinations(masks, same)])
+    # Numbers of two cells can be equal; that costs a comparison and changes nothing.
+    own = F.transform(chosen, lambda mask: F.xxhash64(mask, F.col("point").bitwiseAND(mask)))
+    return prints.withColumn("point", _point(F.col("bits"))).select(F.explode(own).alias("cell"), "bits")
+
+
+def linked_groups(prints: DataFrame, max_bits: int = 4, same: int = SAME) -> DataFrame:
+    """(bits, label) for each of the distinct fingerprints ``prints`` (bits): fingerprints
+    have the same label if links of at most ``max_bits`` differing bits lead from one to
+    the other.
+
+    Most links of a dense group say nothing new, so they are not all made.  First, every
+    fingerprint is compared with two of each of its cells, which joins most of a group.
+    Then those that still have different labels are compared in the cells they share."""
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+    entered = cells(prints, max_bits, same)
+    shared = entered.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high")
+    met = frozen(entered.join(frozen(shared, "shared-cells"), "cell"), "met-in-cells")
+    ends = F.explode(F.array("low", "high")).alias("end")
+    first = met.select("bits", ends).where(near("bits", "end")).distinct()
+    label = frozen(components(first, "bits", "end"), "labels").toDF("bits", "label")
+
+    met = met.select("cell", "bits").join(label, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+    met = frozen(met, "labelled-in-cells")
+    # Of two labels in a cell, at least one is not its most frequent one.
+    most = met.groupBy("cell", "label").count().groupBy("cell").agg(F.max_by("label", "count").alias("most"), F.count("*").alias("labels"))
+    mixed = met.join(frozen(most.where("labels > 1").drop("labels"), "mixed-cells"), "cell")
+    rest = mixed.where("label != most").select("cell", F.col("bits").alias("other_bits"), F.col("label").alias("other"))
+    across = mixed.join(rest, "cell").where((F.col("label") != F.col("other")) & near("bits", "other_bits"))
+    merged = frozen(components(across.select("label", "other").distinct(), "label", "other"), "merged-labels").toDF("label", "merged")
+    found = prints.join(label, "bits", "left").withColumn("label", F.coalesce("label", "bits")).join(merged, "label", "left")
+    return found.select("bits", F.coalesce("merged", "label").alias("label"))
 
 
 def near_duplicates(
@@ -114,10 +126,9 @@ def near_duplicates(
     """
     prints = frozen(fingerprints(docs, id=id, text=text, shingle=shingle), "fingerprints")
     distinct = frozen(prints.groupBy("bits").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    known = distinct.where("id is not null")
-    groups = frozen(components(linked(known, max_bits)), "groups")
-    group_of = distinct.join(groups, "id", "left").select("bits", F.coalesce("component_id", "id").alias("component_id"))
-    return prints.join(group_of, "bits").select(
+    groups = frozen(distinct.join(linked_groups(distinct.select("bits"), max_bits), "bits"), "groups")
+    smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
+    return prints.join(groups.join(smallest, "label").select("bits", "component_id"), "bits").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

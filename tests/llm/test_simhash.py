@@ -49,21 +49,51 @@ def test_fingerprints_and_groups(spark):
     assert kept == set(groups.values()) and len(kept) < len(texts)
 
 
-def test_every_close_pair_is_linked(spark):
-    """Fingerprints around common centres, at every distance up to 8 bits."""
-    rng = random.Random(1)
+def scattered(centres, copies, most, rng):
+    """Fingerprints around common centres, at every distance up to 2 * most bits."""
     prints = set()
-    for _ in range(12):
+    for _ in range(centres):
         centre = rng.getrandbits(64)
-        for flips in [*range(5)] * 4:
+        for flips in [*range(most + 1)] * copies:
             prints.add(centre ^ sum(1 << b for b in rng.sample(range(64), flips)))
-    prints = sorted(prints)
-    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
-    frame = spark.createDataFrame(rows, "id long, bits long")
+    return sorted(prints)
+
+
+def frame_of(spark, prints):
+    return spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "bits long")
+
+
+def test_every_close_pair_shares_a_cell(spark):
+    prints = scattered(12, 4, 4, random.Random(1))
+    for most in (1, 4, 7):
+        a = simhash.cells(frame_of(spark, prints), most)
+        pairs = a.join(a.withColumnRenamed("bits", "other"), "cell").where("bits < other").select("bits", "other").distinct()
+        met = {frozenset((a % 2**64, b % 2**64)) for a, b in pairs.collect()}
+        assert {frozenset((p, q)) for p in prints for q in prints if p < q and (p ^ q).bit_count() <= most} <= met
+
+
+def test_groups_of_fingerprints(spark):
+    """Also a dense group, and pairs that only one or two links connect."""
+    rng = random.Random(8)
+    prints = scattered(60, 2, 3, rng) + scattered(1, 250, 3, rng)
+    chain = [rng.getrandbits(64)]
+    for _ in range(40):
+        chain.append(chain[-1] ^ sum(1 << b for b in rng.sample(range(64), 4)))
+    prints = sorted({*prints, *chain})
+    assert len(prints) > 1000
     for most in (1, 4, 7):
-        got = {tuple(sorted(r)) for r in simhash.linked(frame, most).collect()}
-        want = {(i, j) for i in range(len(prints)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= most}
-        assert got == {tuple(sorted(p)) for p in want}
+        got = {r.bits % 2**64: r.label for r in simhash.linked_groups(frame_of(spark, prints), most).collect()}
+        want = {p: {q for q in prints if (p ^ q).bit_count() <= most} for p in prints}
+        group, left = {}, set(prints)
+        while left:
+            found, new = set(), {left.pop()}
+            while new:
+                found |= new
+                new = set().union(*(want[p] for p in new)) - found
+            left -= found
+            group |= dict.fromkeys(found, min(found))
+        labels = {(group[p], got[p]) for p in prints}
+        assert len(got) == len(prints) and len(labels) == len({g for g, _ in labels}) == len({l for _, l in labels})
 
 
 def test_repeated_rows_missing_ids_and_no_rows(spark):
@@ -72,3 +102,18 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert got == [("3", "3"), ("3", "3"), ("None", "3"), ("None", "None")]
     assert simhash.one_of_each_group(docs).count() == 4
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_text_without_id_connects_others(spark):
+    prints = [0, 0b1111, 0b11111111]
+    groups = simhash.linked_groups(frame_of(spark, prints)).collect()
+    assert len({r.label for r in groups}) == 1
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(40)]  # made up for the test
+    text = rng.choices(words, k=200)
+    steps = [" ".join(["new"] * k + text[k:]) for k in range(0, 60)]
+    bits = [simhash.fingerprint(t.encode()) for t in steps]
+    far = [(a, b, c) for a in range(60) for b in range(a) for c in range(b) if (bits[a] ^ bits[c]).bit_count() > 4 >= max((bits[a] ^ bits[b]).bit_count(), (bits[b] ^ bits[c]).bit_count())]
+    a, b, c = far[0]
+    docs = spark.createDataFrame([(2, steps[a]), (None, steps[b]), (1, steps[c])], "doc_id int, text string")
+    assert {r.component_id for r in simhash.near_duplicates(docs).collect()} == {1}
