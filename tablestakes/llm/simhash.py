@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestakes.llm.components import components
@@ -67,7 +67,7 @@ def _point(bits: Column) -> Column:
 
 
 def cells(prints: DataFrame, max_bits: int, same: int = SAME) -> DataFrame:
-    """(cell, bits): the cells of the grid in which a fingerprint can meet others.
+    """The rows of ``prints`` once for each ``cell`` of the grid in which they can meet others.
 
     The coordinates are dealt to max_bits + same groups.  Points at most max_bits steps
     apart differ in at most so many groups, so they agree in ``same`` others.  For each
@@ -78,7 +78,7 @@ def cells(prints: DataFrame, max_bits: int, same: int = SAME) -> DataFrame:
     chosen = F.array(*[F.lit(signed(sum(c))).cast("long") for c in combinations(masks, same)])
     # Numbers of two cells can be equal; that costs a comparison and changes nothing.
     own = F.transform(chosen, lambda mask: F.xxhash64(mask, F.col("point").bitwiseAND(mask)))
-    return prints.withColumn("point", _point(F.col("bits"))).select(F.explode(own).alias("cell"), "bits")
+    return prints.withColumn("point", _point(F.col("bits"))).select(F.explode(own).alias("cell"), *prints.columns)
 
 
 def linked_groups(prints: DataFrame, max_bits: int = 4, same: int = SAME) -> DataFrame:
@@ -89,24 +89,26 @@ def linked_groups(prints: DataFrame, max_bits: int = 4, same: int = SAME) -> Dat
     Most links of a dense group say nothing new, so they are not all made.  First, every
     fingerprint is compared with two of each of its cells, which joins most of a group.
     Then those that still have different labels are compared in the cells they share."""
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
-    entered = cells(prints, max_bits, same)
-    shared = entered.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high")
-    met = frozen(entered.join(frozen(shared, "shared-cells"), "cell"), "met-in-cells")
-    ends = F.explode(F.array("low", "high")).alias("end")
-    first = met.select("bits", ends).where(near("bits", "end")).distinct()
+    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
+    by_cell = Window.partitionBy("cell")
+    # A fingerprint enters many cells: enough tasks for all of them.
+    dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    met = cells(dealt, max_bits, same).select("bits", F.array(F.min("bits").over(by_cell), F.max("bits").over(by_cell)).alias("ends"))
+    close = F.filter("ends", lambda end: (end != F.col("bits")) & near(end, F.col("bits")))
+    first = met.select("bits", F.explode(close).alias("end")).distinct()
     label = frozen(components(first, "bits", "end"), "labels").toDF("bits", "label")
-
-    met = met.select("cell", "bits").join(label, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
-    met = frozen(met, "labelled-in-cells")
-    # Of two labels in a cell, at least one is not its most frequent one.
-    most = met.groupBy("cell", "label").count().groupBy("cell").agg(F.max_by("label", "count").alias("most"), F.count("*").alias("labels"))
-    mixed = met.join(frozen(most.where("labels > 1").drop("labels"), "mixed-cells"), "cell")
-    rest = mixed.where("label != most").select("cell", F.col("bits").alias("other_bits"), F.col("label").alias("other"))
-    across = mixed.join(rest, "cell").where((F.col("label") != F.col("other")) & near("bits", "other_bits"))
+    sizes = label.groupBy("label").count()
+    labelled = prints.join(label.join(sizes, "label"), "bits", "left")
+    labelled = frozen(labelled.select("bits", F.coalesce("label", "bits").alias("label"), F.coalesce("count", F.lit(1)).alias("size")), "labelled")
+
+    # Of two labels in a cell, at least one is not that of the cell's largest group.
+    met = cells(labelled, max_bits, same)
+    largest = F.max(F.struct("size", "label")).over(by_cell)
+    rest = met.withColumn("largest", largest["label"]).where("label != largest")
+    rest = rest.select("cell", F.col("bits").alias("other_bits"), F.col("label").alias("other"))
+    across = met.join(rest, "cell").where((F.col("label") != F.col("other")) & near(F.col("bits"), F.col("other_bits")))
     merged = frozen(components(across.select("label", "other").distinct(), "label", "other"), "merged-labels").toDF("label", "merged")
-    found = prints.join(label, "bits", "left").withColumn("label", F.coalesce("label", "bits")).join(merged, "label", "left")
-    return found.select("bits", F.coalesce("merged", "label").alias("label"))
+    return labelled.join(merged, "label", "left").select("bits", F.coalesce("merged", "label").alias("label"))
 
 
 def near_duplicates(

@@ -19,11 +19,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablestakes.llm.tokens import LONG_PIECE, PRE_TOKENS, UNSETTLED
+
 # Marks of two skippable frames, and of the end of a seekable file.
 ROW_IDS = 0x184D2A51.to_bytes(4, "little")
 SEEK_TABLE = 0x184D2A5E.to_bytes(4, "little")
@@ -31,9 +34,9 @@ SEEKABLE = 0x8F92EAB1.to_bytes(4, "little")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOT = 9  # number of frames, a byte that says there are checksums, SEEKABLE
 FILE_BYTES = 32 << 20
-# Long texts are encoded in pieces cut between two words; the space belongs to the second.
+# Where texts can be cut: the space belongs to the word after it.
+WORD_GAP = re.compile(" (?=[!-~À-ɏ])")
 PIECE = 1 << 20
-WORD_GAP = re.compile("(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 
 
 def _sized(mark: bytes, data: bytes) -> bytes:
@@ -44,6 +47,18 @@ def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """Pieces of a text too long to be encoded at once."""
+    at = 0
+    while len(text) - at > PIECE:
+        gap = WORD_GAP.search(text, at + PIECE)
+        if not gap:
+            break
+        yield text[at : gap.start()]
+        at = gap.start()
+    yield text[at:]
+
+
 def packed_file(frames: list[bytes], entries: list[tuple[int, int, int]], ids: pa.Array) -> bytes:
     """A whole file but for its last four bytes, SEEKABLE."""
     sink = pa.BufferOutputStream()
@@ -81,32 +96,60 @@ class TokenFile:
         return tokens
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+# The characters that stand for the bytes 0 to 255 in a byte-level vocabulary: printable
+# ones for themselves, the others for those from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+SPACE = chr(_BYTES[32])
 
-    found = Tokenizer.from_str(definition)
-    found.no_truncation()
-    found.no_padding()
-    return found
 
+class _WordTokens(dict):
+    """Word -> its tokens as they are stored.  What is missing is encoded and, unless
+    long, remembered."""
 
-def _pieces(text: str) -> Iterator[str]:
-    at = 0
-    while len(text) - at > PIECE:
-        gap = WORD_GAP.search(text, at + PIECE)
-        if not gap:
-            break
-        yield text[at : gap.start()]
-        at = gap.start()
-    yield text[at:]
+    def __init__(self, model):
+        self.model = model
+
+    def __missing__(self, word: str) -> bytes:
+        # Most words are a space and ASCII letters, of which only the space changes.
+        plain = word.isascii() and word.isprintable()
+        letters = word.replace(" ", SPACE) if plain else word.encode().decode("latin-1").translate(_BYTES)
+        tokens = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+        if len(word) <= LONG_PIECE:
+            self[word] = tokens
+        return tokens
 
 
-def encoded(definition: str, text: str | None, end: int | None = None) -> bytes:
-    """The token ids of a text, and ``end``, as they are stored."""
-    tokenizer = _tokenizer(definition)
-    ids = [np.array(tokenizer.encode(p, add_special_tokens=False).ids, "<u4") for p in _pieces(text or "")]
-    return b"".join([i.tobytes() for i in ids]) + (b"" if end is None else end.to_bytes(4, "little"))
+class Encoder:
+    """Encodes texts with a byte-level BPE tokenizer, frequent words from memory.  Beyond
+    ``room`` words, those remembered are dropped."""
+
+    def __init__(self, definition: str, room: int = 400_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        marks = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts with added tokens, or with characters whose class is unsettled, are left to the library.
+        self.whole = regex.compile("|".join([*marks, UNSETTLED]))
+        self.words, self.known, self.room = regex.compile(PRE_TOKENS), _WordTokens(self.tokenizer.model), room
+
+    def _piece(self, text: str) -> bytes:
+        if self.whole.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
+
+    def __call__(self, text: str | None) -> bytes:
+        """The ids of a text as they are stored."""
+        if len(self.known) > self.room:
+            self.known.clear()
+        return b"".join(map(self._piece, _pieces(text or "")))
+
+
+@lru_cache(maxsize=2)
+def _worker_encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def write_tokens(
@@ -129,11 +172,13 @@ def write_tokens(
         def closed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([packed_file(frames, entries, pa.concat_arrays(ids))], pa.binary())], ["value"])
 
+        encode = _worker_encoder(shared.value)
+        last = b"" if end is None else end.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(write_content_size=True)
         frames, entries, ids, held = [], [], [], 0
         for batch in batches:
             for i, value in enumerate(batch.column(1)):
-                tokens = encoded(shared.value, value.as_py(), end)
+                tokens = encode(value.as_py()) + last
                 frames.append(pack.compress(tokens))
                 entries.append((len(frames[-1]), len(tokens), _checksum(tokens)))
                 ids.append(batch.column(0).slice(i, 1))
