@@ -36,7 +36,7 @@ def level_number(level: Column) -> Column:
 
     roman = F.aggregate(chars, init, step, lambda acc: acc["total"])
     return (
-        F.when(level.rlike(r"^[0-9]+$"), level.try_cast("bigint"))
-        .when(up.rlike(r"^[IVXLCDM]+$"), roman)
+        F.when(level.rlike(r"\A[0-9]+\z"), level.try_cast("bigint"))
+        .when(up.rlike(r"\A[IVXLCDM]+\z"), roman)
         .cast("bigint")
     )

@@ -11,7 +11,7 @@ become LF.  Nothing else changes.
 from __future__ import annotations
 
 import datetime as dt
-import fnmatch
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,45 +26,44 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
+def log_pattern(folder: str) -> str:
+    """A path pattern for the ``HH*.txt`` files directly inside ``folder``, whose own name may
+    hold characters that patterns use."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", folder.rstrip("/")) + f"/{LOG_NAME_GLOB}"
+
+
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ``HH*.txt`` files directly inside ``folder`` (not subfolders).
+    """List the ``HH*.txt`` files directly inside ``folder``; subfolders are not opened.
 
     Returns ``path, modified_at, size, content``.  The listing runs in Spark's
     file index; only matching names are read.
     """
-    base = folder.rstrip("/")
-    local_base = base[len("file:") :] if base.startswith("file:") else base
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", LOG_NAME_GLOB)
-        .option("recursiveFileLookup", "true")
-        .load(base)
-    )
-    parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
-    listed = files.where(F.regexp_replace(parent, r"^file:", "") == F.lit(local_base)).select(
-        "path",
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size"),
-        "content",
-    )
-    return listed.unionByName(_empty_logs(spark, base, listed.schema))
+    empty = empty_logs(spark, folder)
+    if not _listed(spark, log_pattern(folder)):
+        return empty
+    files = spark.read.format("binaryFile").load(log_pattern(folder))
+    listed = files.select("path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size"), "content")
+    return listed.unionByName(empty)
+
+
+def _listed(spark: SparkSession, pattern: str) -> list:
+    """Names, sizes and times of the files that match a pattern."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [f for f in jpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jpath) or [] if f.isFile()]
 
 
-def _empty_logs(spark: SparkSession, folder: str, schema) -> DataFrame:
+def empty_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The zero-length ``HH*.txt`` files directly inside ``folder``.
 
     Spark's ``binaryFile`` source yields no row for an empty file, but an
     empty log must still appear in the ledger; the folder's listing (file
     metadata only) supplies them."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     rows = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isFile() and status.getLen() == 0 and fnmatch.fnmatchcase(name, LOG_NAME_GLOB):
+    for status in _listed(spark, log_pattern(folder)):
+        if status.getLen() == 0:
             modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000)
             rows.append((status.getPath().toString(), modified, 0, bytearray()))
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, "path string, modified_at timestamp, size long, content binary")
 
 
 def decode_log(content: Column) -> Column:

@@ -34,7 +34,7 @@ def load_player_hands(spark: SparkSession, path: str) -> DataFrame:
 
 def digits_only(c: Column) -> Column:
     """True when ``c`` is a non-empty run of ASCII digits."""
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def _numeric(name: str) -> Column:

@@ -1,20 +1,24 @@
 """Incremental ingest of delivered logs with Structured Streaming.
 
-Deliveries (``path, arrived_at, content``) are read as a file stream and
-handled per micro-batch in ``foreachBatch``:
+Deliveries are a stream of files: raw logs dropped into a folder, or Parquet files of
+packed logs (``path, arrived_at, content``).  Each micro-batch is handled in
+``foreachBatch``:
 
 1. every delivery is converted as one file: name rule, decoding, repeat
    removal and whole-delivery validation, but no output-key collision rule;
-2. a hand (Owner, TournID, HandID) is added from the earliest delivery of the
-   batch that holds it (smallest ``arrived_at``, then ``path``) unless the
-   sink already has it.  The check against the sink is a semi-join of the
-   sink's keys with the batch's candidate keys, never a time watermark, so
+2. a hand (Owner, TournID, HandID) belongs to the earliest delivery that holds it
+   (smallest ``arrived_at``, then ``path``), unless the existing table has it.
+   Batches may bring deliveries in any order: a hand is claimed again by an earlier
+   delivery that comes later, and readers then leave out the rows of the old claim.
+   So the result depends neither on the order nor on the size of batches, and
    archives arriving months late are still added once;
-3. the added rows, the ledger and the quarantine are written into folders
+3. claims are kept in an index of keys, dealt to buckets by tournament.  A batch reads
+   the buckets of its own tournaments only, however large the table has grown;
+4. the added rows, the ledger and the quarantine are written into folders
    keyed by batch id, overwriting only that batch: a batch replayed after a
    failure rewrites the same output, and the checkpoint keeps the stream from
    reading a delivery twice after a restart;
-4. mergeable parts of the three dimensions and the events of every hand
+5. mergeable parts of the three dimensions and the events of every hand
    whose kept copy changed are written per batch too.  Reading a dimension
    merges its parts (min / max are associative, so batch boundaries and
    arrival order do not matter); reading the fact takes, for each hand, the
@@ -29,7 +33,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +45,27 @@ from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.operators.validate import quarantine_hands
 from tablestakes.schemas import FACT, LOG_DROPS, PLAYER_HANDS, PLAYER_HANDS_COLUMNS
 from tablestakes.session import frozen
-from tablestakes.sources.logs import scan_logs
+from tablestakes.sources.logs import empty_logs, log_pattern, scan_logs
 
 HAND_KEY = ["Owner", "TournID", "HandID"]
+# Which delivery a hand was taken from; those of the existing table have none.
+CLAIMS = (
+    T.StructType([T.StructField(c, T.StringType()) for c in HAND_KEY])
+    .add("arrived_at", T.TimestampType())
+    .add("source_file", T.StringType())
+    .add("batch", T.LongType())
+    .add("bucket", T.IntegerType())
+)
+RAW_FILES = (
+    T.StructType().add("path", T.StringType()).add("modificationTime", T.TimestampType()).add("length", T.LongType()).add("content", T.BinaryType())
+)
+KEY_BUCKETS = 256
 # The initial parts built from the existing table use batch 0; stream batch n writes n + 1.
 BASE_BATCH = 0
 FILES_PER_BATCH = 100
+RAW_LOGS_PER_BATCH = 20_000
+# Old files count as new when they first appear, whatever their time.
+ANY_AGE = "36500d"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,6 +73,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def _bucket(tournament: str = "TournID") -> Column:
+    """The index bucket of a tournament, the same for an id with leading zeros."""
+    number = F.col(tournament).try_cast("bigint").cast("string")
+    return F.pmod(F.xxhash64(F.coalesce(number, F.col(tournament))), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.LongType(), True)])
 
@@ -65,18 +90,21 @@ class IngestLayout:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("added", "ledger", "quarantine", "checkpoint", "fact", "dim_tournament", "dim_hand", "dim_final_rank"):
+        if name in ("added", "claims", "replaced", "ledger", "quarantine", "checkpoint", "fact", "dim_tournament", "dim_hand", "dim_final_rank"):
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
 
 class IncrementalIngest:
     """Adds newly delivered hands to a converted table, keeping the ledger,
-    the quarantine, the dimensions and the fact current per batch."""
+    the quarantine, the dimensions and the fact current per batch.
+
+    Without ``base`` the table starts empty.  With ``model`` false, only the converted
+    table, the ledger and the quarantine are kept."""
 
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
-        self.spark = spark
-        self.base = base.select(*PLAYER_HANDS_COLUMNS)
+    def __init__(self, spark: SparkSession, base: DataFrame | None, root: str, model: bool = True):
+        self.spark, self.model = spark, model
+        self.base = spark.createDataFrame([], PLAYER_HANDS) if base is None else base.select(*PLAYER_HANDS_COLUMNS)
         self.layout = IngestLayout(root)
 
     # -- reading the state -------------------------------------------------
@@ -92,15 +120,25 @@ class IncrementalIngest:
         df = self._read_batches(self.layout.added, PLAYER_HANDS, before)
         if df is None:
             return self.spark.createDataFrame([], PLAYER_HANDS)
-        return df.select(*PLAYER_HANDS_COLUMNS)
+        lost = self._replaced(before).select(*HAND_KEY, F.col("lost_batch").alias("batch"))
+        return df.join(lost, [*HAND_KEY, "batch"], "left_anti").select(*PLAYER_HANDS_COLUMNS)
+
+    def _replaced(self, before: int | None = None) -> DataFrame:
+        """Claims that an earlier delivery took over in a later batch."""
+        schema = T.StructType([*CLAIMS.fields[:3], T.StructField("lost_batch", T.LongType()), T.StructField("lost_file", T.StringType())])
+        df = self._read_batches(self.layout.replaced, schema, before)
+        return self.spark.createDataFrame([], _with_batch(schema)) if df is None else df
 
     def sink(self, before: int | None = None) -> DataFrame:
         """The converted table as the stream sees it: base plus added rows."""
         return self.base.unionByName(self.added_rows(before))
 
     def ledger(self) -> DataFrame:
+        """One row per delivery: status, reason, hands, and how many were added from it."""
         df = self.spark.read.parquet(self.layout.ledger)
-        return df.select("path", "arrived_at", "status", "reason", "hands", "added_hands")
+        lost = self._replaced().groupBy(F.col("lost_file").alias("path")).agg(F.count("*").alias("lost"))
+        added = F.col("added_hands") - F.coalesce("lost", F.lit(0))
+        return df.join(lost, "path", "left").select("path", "arrived_at", "status", "reason", "hands", added.alias("added_hands"))
 
     def _dim_parts(self, name: str) -> DataFrame:
         """The parts of a dimension: its latest complete snapshot, if any, and the
@@ -180,25 +218,37 @@ class IncrementalIngest:
     def _write(self, df: DataFrame, path: str, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
-    def _write_model(self, rows: DataFrame, changed_hands: DataFrame | None, batch: int) -> None:
-        """Dimension parts of ``rows`` and the fact of the changed hands."""
+    def _write_claims(self, claims: DataFrame, batch: int) -> None:
+        dealt = claims.select(*CLAIMS.fieldNames()[:5], _bucket().alias("bucket")).repartition("bucket")
+        dealt.sortWithinPartitions("bucket", "TournID").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.layout.claims}/batch={batch}")
+
+    def _known_claims(self, hands: DataFrame, batch: int) -> DataFrame:
+        """Claims of earlier batches on tournaments of ``hands``, from their buckets alone."""
+        touched = [r.bucket for r in hands.select(_bucket().alias("bucket")).distinct().collect()]
+        claims = self.spark.read.schema(CLAIMS).parquet(self.layout.claims)
+        return claims.where((F.col("batch") < batch) & F.col("bucket").isin(touched))
+
+    def _write_dimensions(self, rows: DataFrame, batch: int) -> None:
         digits = with_numeric_ids(rows)
         self._write(dims.dim_tournament_parts(digits), self.layout.dim_tournament, batch)
         self._write(dims.dim_hand_parts(digits), self.layout.dim_hand, batch)
         self._write(dims.dim_final_rank_parts(digits), self.layout.dim_final_rank, batch)
-        if changed_hands is None:
-            fact = build_fact_player_action(rows)
-        else:
-            hands = frozen(changed_hands, "changed-hands")
-            model_rows = with_numeric_ids(self.sink(before=batch + 1)).join(hands, ["TournID", "HandID"], "left_semi")
-            fact = build_fact_player_action(model_rows.withColumns({c: F.col(c).cast("string") for c in ("TournID", "HandID")}))
+
+    def _write_fact(self, rows: DataFrame, batch: int) -> None:
+        fact = build_fact_player_action(rows)
         self._write(fact.sortWithinPartitions("TournID", "HandID", "ActionOrder"), self.layout.fact, batch)
 
     def initialize(self) -> None:
-        """Build the dimension and fact parts of the existing table once."""
-        # The fact is written last, and _SUCCESS with its last file.
-        if not _exists(self.spark, f"{self.layout.fact}/batch={BASE_BATCH}/_SUCCESS"):
-            self._write_model(self.base, None, BASE_BATCH)
+        """Index the existing table, and build its dimension and fact parts, once."""
+        # _SUCCESS comes with the last file of a folder, and the fact is written last.
+        last = self.layout.fact if self.model else self.layout.claims
+        if _exists(self.spark, f"{last}/batch={BASE_BATCH}/_SUCCESS"):
+            return
+        unclaimed = [F.lit(None).cast(f.dataType).alias(f.name) for f in CLAIMS.fields[3:5]]
+        self._write_claims(self.base.select(*HAND_KEY).distinct().select("*", *unclaimed), BASE_BATCH)
+        if self.model:
+            self._write_dimensions(self.base, BASE_BATCH)
+            self._write_fact(self.base, BASE_BATCH)
 
     def process_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of deliveries (``path, arrived_at, content``)."""
@@ -218,17 +268,20 @@ class IncrementalIngest:
         ok = F.col("name_ok") & (F.col("n_hands") > 0) & ~F.col("rejected")
         hands = hand_rows(files, carry=("arrived_at",), only=ok)
 
-        # Earliest delivery of each hand within the batch.
-        firsts = hands.groupBy(*HAND_KEY).agg(F.min(F.struct("arrived_at", "source_file")).alias("_first"))
-        firsts = firsts.select(*HAND_KEY, F.col("_first.source_file").alias("source_file"))
-        firsts = frozen(firsts, "batch-hands")
-        candidates = firsts.select(*HAND_KEY).distinct()
-        present = self.sink(before=batch).select(*HAND_KEY).join(candidates, HAND_KEY, "left_semi").distinct()
-        winners = frozen(firsts.join(present, HAND_KEY, "left_anti"), "new-hands")
-
-        rows = player_rows(hands.join(winners, ["source_file", *HAND_KEY], "left_semi"))
-        added = rows.select(*PLAYER_HANDS_COLUMNS)
-        self._write(added, self.layout.added, batch)
+        # Earliest delivery of each hand within the batch, then among all batches.
+        claim = F.struct(F.col("arrived_at").cast("timestamp").alias("arrived_at"), "source_file")
+        firsts = frozen(hands.groupBy(*HAND_KEY).agg(F.min(claim).alias("claim")), "batch-hands")
+        known = self._known_claims(firsts, batch)
+        old = known.groupBy(*HAND_KEY).agg(F.min(F.struct("arrived_at", "source_file", "batch")).alias("old"))
+        earlier = F.col("old").isNull() | (F.col("claim") < F.struct("old.arrived_at", "old.source_file"))
+        winners = firsts.join(old, HAND_KEY, "left").where(earlier)  # a claim of the existing table is null, before all others
+        winners = frozen(winners.select(*HAND_KEY, "claim.*", F.col("old.batch").alias("lost_batch"), F.col("old.source_file").alias("lost_file")), "new-hands")
+        lost = winners.where("lost_batch is not null").select(*HAND_KEY, "lost_batch", "lost_file")
+        self._write_claims(winners, batch)
+        self._write(lost, self.layout.replaced, batch)
+
+        rows = player_rows(hands.join(winners.select("source_file", *HAND_KEY), ["source_file", *HAND_KEY], "left_semi"))
+        self._write(rows.select(*PLAYER_HANDS_COLUMNS), self.layout.added, batch)
 
         added_per_file = winners.groupBy("source_file").agg(F.count("*").alias("added_hands"))
         reason = (
@@ -250,23 +303,26 @@ class IncrementalIngest:
         self._write(book, self.layout.ledger, batch)
         self._write(quarantine_hands(files), self.layout.quarantine, batch)
 
-        written = self.spark.read.parquet(f"{self.layout.added}/batch={batch}")
-        changed = self._changed_hands(written, batch)
-        self._write_model(written, changed, batch)
-
-    def _changed_hands(self, added: DataFrame, batch: int) -> DataFrame:
-        """Hands (numeric TournID, HandID) whose kept copy is new: the hand is new
-        to the sink, or an added copy has a smaller Owner than any before."""
-        new = with_numeric_ids(added).groupBy("TournID", "HandID").agg(F.min("Owner").alias("_new"))
-        keys = new.select("TournID", "HandID")
-        before = (
-            with_numeric_ids(self.sink(before=batch))
-            .join(keys, ["TournID", "HandID"], "left_semi")
-            .groupBy("TournID", "HandID")
-            .agg(F.min("Owner").alias("_old"))
-        )
-        both = new.join(before, ["TournID", "HandID"], "left")
-        return both.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old"))).select("TournID", "HandID")
+        if self.model:
+            written = self.spark.read.schema(PLAYER_HANDS).parquet(f"{self.layout.added}/batch={batch}")
+            self._write_dimensions(written, batch)
+            self._model_changed_hands(written, known, lost, batch)
+
+    def _model_changed_hands(self, written: DataFrame, known: DataFrame, lost: DataFrame, batch: int) -> None:
+        """The events of hands whose kept copy is new: the hand is new to the table, or a
+        copy was added whose Owner is smaller than any before, or replaced its own."""
+        hand = ["TournID", "HandID"]
+        new = with_numeric_ids(written).groupBy(*hand).agg(F.min("Owner").alias("new"))
+        before = with_numeric_ids(known).groupBy(*hand).agg(F.min("Owner").alias("old"))
+        both = new.join(before, hand, "left").join(with_numeric_ids(lost).select(*hand, F.lit(True).alias("again")).distinct(), hand, "left")
+        changed = both.where(F.col("old").isNull() | (F.col("new") < F.col("old")) | F.col("again"))
+        changed = frozen(changed.select(*hand, F.col("old").isNotNull().alias("shared")), "changed-hands")
+        rows = with_numeric_ids(written).join(changed, hand, "left_semi")
+        shared = changed.where("shared")
+        if not shared.isEmpty():  # only then are rows of earlier batches needed
+            rest = with_numeric_ids(self.sink(before=batch + 1)).join(shared, hand, "left_semi")
+            rows = rows.join(shared, hand, "left_anti").unionByName(rest)
+        self._write_fact(rows.withColumns({c: F.col(c).cast("string") for c in hand}), batch)
 
     # -- running -----------------------------------------------------------
 
@@ -277,9 +333,28 @@ class IncrementalIngest:
         ``source`` is a folder of Parquet files shaped like ``LOG_DROPS``, or a
         pattern that names such files or folders.  A backlog is taken in batches
         of ``max_files_per_trigger`` files."""
+        reader = self.spark.readStream.schema(LOG_DROPS).format("parquet")
+        self._run(reader, source, max_files_per_trigger)
+
+    def run_folder(self, folder: str, max_files_per_trigger: int = RAW_LOGS_PER_BATCH) -> None:
+        """Convert the ``HH*.txt`` files directly inside ``folder`` that no earlier run has
+        seen, and stop; safe to call again after a stop or a failure.  A file arrives when
+        it was last modified; what is written to it after a run is not read."""
+        reader = self.spark.readStream.schema(RAW_FILES).format("binaryFile")
+        self._run(reader, log_pattern(folder), max_files_per_trigger, F.col("modificationTime").alias("arrived_at"))
+        # The file source gives no row for an empty file.
+        empty = empty_logs(self.spark, folder)
+        if _exists(self.spark, self.layout.ledger):
+            empty = empty.join(self.ledger(), "path", "left_anti")
+        empty = frozen(empty.select("path", F.col("modified_at").cast("timestamp_ntz").alias("arrived_at")), "empty-logs")
+        if not empty.isEmpty():
+            none = F.lit(0).cast("bigint")
+            row = empty.select("*", F.lit("FAIL").alias("status"), F.lit("no hands").alias("reason"), none.alias("hands"), none.alias("added_hands"))
+            row.write.mode("append").parquet(f"{self.layout.ledger}/batch={BASE_BATCH}")
+
+    def _run(self, reader, source: str, files: int, arrived_at: Column | str = "arrived_at") -> None:
         self.initialize()
-        reader = self.spark.readStream.schema(LOG_DROPS).option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = reader.parquet(source)
+        stream = reader.options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE).load(source).select("path", arrived_at, "content")
         query = (
             stream.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.layout.checkpoint)

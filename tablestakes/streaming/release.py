@@ -65,13 +65,15 @@ class SharedRelease:
             dealt = released.repartition(*key).sortWithinPartitions(*order)
             dealt.write.mode("overwrite").parquet(f"{self.root}/{name}/through={last}")
         tables = {name: self._clear(name) for name in REPLACED_BY}
-        manifest = release_manifest(tables, {name: self.table(name) for name in REPLACED_BY}, "full", self.origin)
+        manifest = release_manifest(tables, {name: self.table(name, last) for name in REPLACED_BY}, "full", self.origin)
         manifest.write.mode("overwrite").parquet(f"{self.root}/manifest/through={last}")
 
-    def table(self, name: str) -> DataFrame:
-        """A released table, each tournament or hand from its latest part."""
+    def table(self, name: str, through: int | None = None) -> DataFrame:
+        """A released table, each tournament or hand from its latest part.  A part that is
+        still being written is left out, so that all tables show the same state."""
         key = REPLACED_BY[name]
-        parts = self.spark.read.parquet(f"{self.root}/{name}")
+        through = self.through() if through is None else through
+        parts = self.spark.read.parquet(f"{self.root}/{name}").where(F.col("through") <= through)
         latest = parts.groupBy(*key).agg(F.max("through").alias("through"))
         columns = [c for c in parts.columns if c != "through"]
         return parts.join(latest, [*key, "through"], "left_semi").select(*columns)

@@ -1,6 +1,9 @@
 """Incremental ingest: several micro-batches, a restart, and agreement with
 batch builds over the final sink."""
 
+import os
+import random
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -114,3 +117,64 @@ def test_extended_release_equals_one_made_at_once(spark, data_dir, tmp_path):
         assert _rows(release.table(name)) == _rows(whole)
     counts = {(r.table_name, r.column_name): r.distinct_values for r in release.manifest().collect()}
     assert counts["dim_tournament", "TournID"] == release.table("dim_tournament").select("TournID").distinct().count()
+
+
+def _ledger(ingest):
+    return _rows(ingest.ledger().select("path", "arrived_at", "status", "hands", "added_hands"))
+
+
+def test_order_and_size_of_batches_do_not_matter(spark, data_dir, tmp_path):
+    """Deliveries in shuffled part files, one a batch, against all in a single batch."""
+    tables = f"{data_dir}/sf0.001"
+    base = load_player_hands(spark, f"{tables}/player_hands.parquet")
+    drops = pq.read_table(f"{tables}/log_drops.parquet").to_pandas().sort_values(["arrived_at", "path"], ascending=False)
+    # Growing copies of one log, the last delivered first, so that its hands are claimed again.
+    groups = [drops.iloc[k::4] for k in range(4)]
+    random.Random(1).shuffle(groups)
+    for where in ("parts", "whole"):
+        (tmp_path / where).mkdir()
+    for n, part in enumerate(groups):
+        pq.write_table(pa.Table.from_pandas(part, preserve_index=False), tmp_path / "parts" / f"{n}.parquet")
+        os.utime(tmp_path / "parts" / f"{n}.parquet", (1000 + n, 1000 + n))
+    pq.write_table(pa.Table.from_pandas(drops, preserve_index=False), tmp_path / "whole" / "all.parquet")
+    parts, whole = (IncrementalIngest(spark, base, str(tmp_path / f"{name}-state")) for name in ("parts", "whole"))
+    parts.run(str(tmp_path / "parts"), max_files_per_trigger=1)
+    whole.run(str(tmp_path / "whole"))
+    assert parts._replaced().count() > 0
+    assert _ledger(parts) == _ledger(whole)
+    assert _rows(parts.added_rows()) == _rows(whole.added_rows())
+    assert _rows(parts.fact()) == _rows(whole.fact()) == _rows(build_fact_player_action(base.unionByName(whole.added_rows())))
+
+
+def test_raw_logs_dropped_in_several_runs(spark, data_dir, tmp_path):
+    logs = pq.read_table(f"{data_dir}/sf0.001/hand_logs.parquet").to_pandas().sort_values(["modified_at", "path"])
+    logs = [(r.path.rsplit("/", 1)[-1], r.content, r.modified_at.timestamp()) for r in logs.itertuples()]
+    logs.insert(3, ("HH empty.txt", b"", logs[2][2]))
+    lots, once = tmp_path / "lots [a]", tmp_path / "once"
+    for folder in (lots, once):
+        (folder / "sub").mkdir(parents=True)
+        (folder / "sub" / "HH9.txt").write_bytes(logs[0][1])
+
+    def drop(folder, some):
+        for name, content, modified in some:
+            (folder / name).write_bytes(content)
+            os.utime(folder / name, (modified, modified))
+
+    grown = IncrementalIngest(spark, None, str(tmp_path / "grown"), model=False)
+    seen = []
+    for k in range(3):
+        drop(lots, logs[len(logs) * k // 3 : len(logs) * (k + 1) // 3])
+        grown.run_folder(str(lots))
+        rows = _rows(grown.sink())
+        assert set(map(repr, seen)) <= set(map(repr, rows))  # rows once added stay
+        seen = rows
+    grown.run_folder(str(lots))  # nothing new
+    drop(once, logs)
+    single = IncrementalIngest(spark, None, str(tmp_path / "single"), model=False)
+    single.run_folder(str(once))
+    assert seen and _rows(grown.sink()) == seen == _rows(single.sink())
+    named = lambda ingest: sorted((r.path.rsplit("/", 1)[-1], r.status, r.hands, r.added_hands) for r in ingest.ledger().collect())
+    assert named(grown) == named(single)
+    names = [n for n, _, _ in logs if n.startswith("HH") and n.endswith(".txt")]
+    assert [r[0] for r in named(grown)] == sorted(names)
+    assert ("HH empty.txt", "FAIL", 0, 0) in named(grown)
