@@ -26,10 +26,14 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
+def plain_path(path: str) -> str:
+    """A pattern that means just ``path``, which may hold characters that patterns use."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def log_pattern(folder: str) -> str:
-    """A path pattern for the ``HH*.txt`` files directly inside ``folder``, whose own name may
-    hold characters that patterns use."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", folder.rstrip("/")) + f"/{LOG_NAME_GLOB}"
+    """A path pattern for the ``HH*.txt`` files directly inside ``folder``."""
+    return f"{plain_path(folder.rstrip('/'))}/{LOG_NAME_GLOB}"
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:

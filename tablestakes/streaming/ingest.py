@@ -45,7 +45,7 @@ from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.operators.validate import quarantine_hands
 from tablestakes.schemas import FACT, LOG_DROPS, PLAYER_HANDS, PLAYER_HANDS_COLUMNS
 from tablestakes.session import frozen
-from tablestakes.sources.logs import empty_logs, log_pattern, scan_logs
+from tablestakes.sources.logs import empty_logs, log_pattern, plain_path, scan_logs
 
 HAND_KEY = ["Owner", "TournID", "HandID"]
 # Which delivery a hand was taken from; those of the existing table have none.
@@ -63,7 +63,7 @@ KEY_BUCKETS = 256
 # The initial parts built from the existing table use batch 0; stream batch n writes n + 1.
 BASE_BATCH = 0
 FILES_PER_BATCH = 100
-RAW_LOGS_PER_BATCH = 20_000
+RAW_LOGS_PER_BATCH = 5_000
 # Old files count as new when they first appear, whatever their time.
 ANY_AGE = "36500d"
 
@@ -334,14 +334,16 @@ class IncrementalIngest:
         pattern that names such files or folders.  A backlog is taken in batches
         of ``max_files_per_trigger`` files."""
         reader = self.spark.readStream.schema(LOG_DROPS).format("parquet")
-        self._run(reader, source, max_files_per_trigger)
+        self._run(reader, source, max_files_per_trigger, self.process_batch)
 
     def run_folder(self, folder: str, max_files_per_trigger: int = RAW_LOGS_PER_BATCH) -> None:
         """Convert the ``HH*.txt`` files directly inside ``folder`` that no earlier run has
         seen, and stop; safe to call again after a stop or a failure.  A file arrives when
         it was last modified; what is written to it after a run is not read."""
+        if plain_path(folder) != folder:
+            raise ValueError(f"a folder whose name holds pattern characters can't be streamed: {folder}")
         reader = self.spark.readStream.schema(RAW_FILES).format("binaryFile")
-        self._run(reader, log_pattern(folder), max_files_per_trigger, F.col("modificationTime").alias("arrived_at"))
+        self._run(reader, log_pattern(folder), max_files_per_trigger, self._process_raw_logs)
         # The file source gives no row for an empty file.
         empty = empty_logs(self.spark, folder)
         if _exists(self.spark, self.layout.ledger):
@@ -352,11 +354,20 @@ class IncrementalIngest:
             row = empty.select("*", F.lit("FAIL").alias("status"), F.lit("no hands").alias("reason"), none.alias("hands"), none.alias("added_hands"))
             row.write.mode("append").parquet(f"{self.layout.ledger}/batch={BASE_BATCH}")
 
-    def _run(self, reader, source: str, files: int, arrived_at: Column | str = "arrived_at") -> None:
+    def _process_raw_logs(self, files: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of raw files.  Where a name holds pattern characters,
+        Spark's file stream gives the other files of the batch several times, so the
+        batch is then read by its names."""
+        names = [r.path for r in files.select("path").distinct().collect()]
+        if any(plain_path(n) != n for n in names):
+            files = self.spark.read.format("binaryFile").load([plain_path(n) for n in names])
+        self.process_batch(files.select("path", F.col("modificationTime").alias("arrived_at"), "content"), batch_id)
+
+    def _run(self, reader, source: str, files: int, process) -> None:
         self.initialize()
-        stream = reader.options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE).load(source).select("path", arrived_at, "content")
+        stream = reader.options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE).load(source)
         query = (
-            stream.writeStream.foreachBatch(self.process_batch)
+            stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", self.layout.checkpoint)
             .trigger(availableNow=True)
             .start()

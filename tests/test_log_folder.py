@@ -6,6 +6,8 @@ from tablestakes.sources.logs import read_log_folder
 
 
 def test_folder_reads_only_hand_histories_at_top_level(spark, tmp_path):
+    tmp_path = tmp_path / "logs [1]"
+    tmp_path.mkdir()
     (tmp_path / "HH1.txt").write_bytes(b"\xef\xbb\xbf" + SAMPLE_HAND.replace("\n", "\r\n").encode())
     (tmp_path / "notes.txt").write_text("not a log")
     (tmp_path / "HHempty.txt").write_bytes(b"")

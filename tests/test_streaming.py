@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tablestakes.operators.dimensions import build_dim_final_rank, build_dim_hand, build_dim_tournament
@@ -150,7 +151,8 @@ def test_raw_logs_dropped_in_several_runs(spark, data_dir, tmp_path):
     logs = pq.read_table(f"{data_dir}/sf0.001/hand_logs.parquet").to_pandas().sort_values(["modified_at", "path"])
     logs = [(r.path.rsplit("/", 1)[-1], r.content, r.modified_at.timestamp()) for r in logs.itertuples()]
     logs.insert(3, ("HH empty.txt", b"", logs[2][2]))
-    lots, once = tmp_path / "lots [a]", tmp_path / "once"
+    logs[-2] = ("HH [x] {1}.txt", *logs[-2][1:])
+    lots, once = tmp_path / "lots", tmp_path / "once"
     for folder in (lots, once):
         (folder / "sub").mkdir(parents=True)
         (folder / "sub" / "HH9.txt").write_bytes(logs[0][1])
@@ -178,3 +180,5 @@ def test_raw_logs_dropped_in_several_runs(spark, data_dir, tmp_path):
     names = [n for n, _, _ in logs if n.startswith("HH") and n.endswith(".txt")]
     assert [r[0] for r in named(grown)] == sorted(names)
     assert ("HH empty.txt", "FAIL", 0, 0) in named(grown)
+    with pytest.raises(ValueError):
+        single.run_folder(str(tmp_path / "logs [1]"))
