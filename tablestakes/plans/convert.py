@@ -2,13 +2,14 @@
 ``player_hands`` table out, with quarantine and ledger.
 
 Plan shape.  Files are read whole, one row each; splitting, repeat removal,
-header extraction and validation run inside the row (no shuffle).  A narrow
-one-row-per-file summary feeds the collision rule, a map-side aggregate on
-(Owner, TournID).  The summary is written to the shared work folder first: every
-output of a run then rests on the same snapshot, and Spark knows the size of the
-side that removes collision losers.  The written table is
-partitioned by the output key's date; all rows of one (Owner, TournID) come
-from one file row and so from one write task.
+header extraction and validation run inside the row (no shuffle).  The parsed logs are
+written to the shared work folder, so that rows, quarantine and ledger come from one
+parse and rest on the same snapshot.  A narrow one-row-per-file summary feeds the
+collision rule, a map-side aggregate on (Owner, TournID); it is written too, so that
+Spark knows the size of the side that removes collision losers.  The written table is
+partitioned by the output key's date.  Rows are brought together by date before they are
+written, so that the number of files follows the amount of data and not the number of
+tasks; a date with very many rows is split among several.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def convert(
     ``per_hand`` drops bad hands alone instead of rejecting their file.
     ``existing_keys`` lists (Owner, TournID) already written by earlier runs.
     """
-    files = file_frame(scan_logs(log_files))
+    files = frozen(file_frame(scan_logs(log_files)), "parsed-logs")
     summary = frozen(file_summary(files, per_hand), "file-summary")
     assignments = output_assignments(summary, existing_keys)
     book = ledger(summary, assignments, per_hand)
@@ -100,6 +101,7 @@ def write_conversion(conv: Conversion, table: str, quarantine: str, ledger_path:
     """
     (
         conv.rows.drop("source_file")
+        .hint("rebalance", "key_date")
         .sortWithinPartitions("key_date", "Owner", "TournID", "HandID", "Seat")
         .write.mode("append")
         .partitionBy("key_date")

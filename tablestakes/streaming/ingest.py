@@ -73,6 +73,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def complete_parts(spark: SparkSession, prefix: str) -> list[int]:
+    """The numbers of the completely written folders whose path is ``prefix`` and a number."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{prefix}*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [int(f.getPath().getParent().getName().removeprefix(prefix.rsplit("/", 1)[-1])) for f in found or []]
+
+
 def _bucket(tournament: str = "TournID") -> Column:
     """The index bucket of a tournament, the same for an id with leading zeros."""
     number = F.col(tournament).try_cast("bigint").cast("string")
@@ -153,9 +160,7 @@ class IncrementalIngest:
 
     def _snapshot(self, name: str) -> int | None:
         """The last batch that the latest complete snapshot holds."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{getattr(self.layout, name)}_snapshots/through-*/_SUCCESS")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return max((int(f.getPath().getParent().getName().removeprefix("through-")) for f in found or []), default=None)
+        return max(complete_parts(self.spark, f"{getattr(self.layout, name)}_snapshots/through-"), default=None)
 
     def _merged(self, name: str) -> DataFrame:
         """Parts of a dimension with every key once, still mergeable."""
@@ -324,6 +329,23 @@ class IncrementalIngest:
             rows = rows.join(shared, hand, "left_anti").unionByName(rest)
         self._write_fact(rows.withColumns({c: F.col(c).cast("string") for c in hand}), batch)
 
+    def add_rows(self, rows: DataFrame) -> None:
+        """Add rows that are already converted, as one batch, for tables that grow without a
+        stream.  Hands that the table has are left out.  After a stop, call it again with
+        the same rows."""
+        self.initialize()
+        last = self.layout.fact if self.model else self.layout.added
+        batch = 1 + max(complete_parts(self.spark, f"{last}/batch="), default=BASE_BATCH)  # an unfinished one is written again
+        known = self._known_claims(rows, batch)
+        added = rows.select(*PLAYER_HANDS_COLUMNS).join(known.select(*HAND_KEY), HAND_KEY, "left_anti")
+        unclaimed = [F.lit(None).cast(f.dataType).alias(f.name) for f in CLAIMS.fields[3:5]]
+        self._write_claims(added.select(*HAND_KEY).distinct().select("*", *unclaimed), batch)
+        self._write(added, self.layout.added, batch)
+        if self.model:
+            written = self.spark.read.schema(PLAYER_HANDS).parquet(f"{self.layout.added}/batch={batch}")
+            self._write_dimensions(written, batch)
+            self._model_changed_hands(written, known, self._replaced(before=0), batch)
+
     # -- running -----------------------------------------------------------
 
     def run(self, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:

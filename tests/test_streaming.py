@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablestakes.operators.dimensions import build_dim_final_rank, build_dim_hand, build_dim_tournament
-from tablestakes.operators.privacy import anonymize_table
+from tablestakes.operators.events import with_numeric_ids
+from tablestakes.operators.privacy import anonymize_table, owners_of
 from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.sources.tables import load_player_hands
 from tablestakes.streaming.ingest import IncrementalIngest
@@ -182,3 +183,25 @@ def test_raw_logs_dropped_in_several_runs(spark, data_dir, tmp_path):
     assert ("HH empty.txt", "FAIL", 0, 0) in named(grown)
     with pytest.raises(ValueError):
         single.run_folder(str(tmp_path / "logs [1]"))
+
+
+def test_release_for_a_growing_group_equals_one_made_at_once(spark, data_dir, tmp_path):
+    """Owners join in three lots, the largest name first, so smaller owners' copies of shared
+    hands replace those released before."""
+    rows = load_player_hands(spark, f"{data_dir}/sf0.001/player_hands.parquet")
+    owners = sorted((r.Owner for r in rows.select("Owner").distinct().collect()), reverse=True)
+    ingest = IncrementalIngest(spark, None, str(tmp_path / "state"))
+    release = SharedRelease(ingest, str(tmp_path / "release"), "pepper", "keep-owner")
+    names = set()
+    for k in range(3):
+        lot = owners[len(owners) * k // 3 : len(owners) * (k + 1) // 3]
+        ingest.add_rows(rows.where(F.col("Owner").isin(lot)))
+        ingest.add_rows(rows.where(F.col("Owner").isin(lot)))  # again: nothing new
+        release.extend()
+        so_far = rows.where(F.col("Owner").isin(owners[: len(owners) * (k + 1) // 3]))
+        fact = build_fact_player_action(so_far)
+        whole = anonymize_table(fact, "pepper", "keep-owner", owners_of(with_numeric_ids(so_far)))
+        assert _rows(release.table("fact_player_action")) == _rows(whole)
+        names.add(release.table("fact_player_action").where(F.col("Player").isin(owners)).select("Player").distinct().count())
+    assert len(names) > 1
+    assert {r.mode for r in release.manifest().collect()} == {"keep-owner"}
