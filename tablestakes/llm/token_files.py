@@ -101,6 +101,9 @@ class TokenFile:
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 SPACE = chr(_BYTES[32])
+# PRE_TOKENS for texts of ASCII characters, which Python's own matcher cuts faster.
+_WHITE = r"[ \t\n\r\f\v]"
+ASCII_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z]+|[0-9]+|[^ \t\n\r\f\vA-Za-z0-9]+)|{_WHITE}+(?!{_WHITE[0]}^{_WHITE[1:]})|{_WHITE}+")
 
 
 class _WordTokens(dict):
@@ -130,15 +133,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        marks = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Texts with added tokens, or with characters whose class is unsettled, are left to the library.
-        self.whole = regex.compile("|".join([*marks, UNSETTLED]))
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsettled = regex.compile(UNSETTLED)
         self.words, self.known, self.room = regex.compile(PRE_TOKENS), _WordTokens(self.tokenizer.model), room
 
     def _piece(self, text: str) -> bytes:
-        if self.whole.search(text):
+        plain = text.isascii()
+        # Added tokens, and characters whose class differs between versions, are left to the library.
+        if any(mark in text for mark in self.marks) or not plain and self.unsettled.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
+        return b"".join(map(self.known.__getitem__, (ASCII_WORDS if plain else self.words).findall(text)))
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as they are stored."""

@@ -28,6 +28,16 @@ def ids_of(texts):
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
 
 
+def test_encoder_equals_the_library():
+    """Every pair of ASCII characters among words, and mixtures of marks and spaces."""
+    encode = token_files.Encoder(open(TOKENIZER, encoding="utf-8").read(), room=500)
+    rng = random.Random(9)
+    every = [chr(c) for c in range(128)]
+    texts = ["".join(f"ab{a}{b}c1" for b in every) for a in every]
+    texts += ["".join(rng.choices(["a", "B7", " ", "  ", "\n", "\t ", "'s", "'re", "-", "é", "日", "\x1c", "\x85", "<|endoftext|>"], k=60)) for _ in range(400)]
+    assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == [ids[:-1] for ids in ids_of(texts)]
+
+
 def test_round_trip(spark, texts, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "PIECE", 1000)
     order = list(range(len(texts)))
