@@ -52,7 +52,8 @@ def write_archive(
 
     Of records with equal payloads of at least MIN_REVISIT bytes, the one with the
     largest ``id`` is a response with the payload; the others revisit it and hold
-    none.  All smaller ones are responses.  A null payload is empty; a null URL
+    none.  All smaller ones are responses.  Rows that repeat an id keep a record each, and
+    none loses a payload that no response holds.  A null payload is empty; a null URL
     gives a record without target.  ``captured`` is the time of capture; without
     it all records carry the time of writing.
     """
@@ -63,16 +64,16 @@ def write_archive(
     large = pages.where((size >= MIN_REVISIT) & F.col(id).isNotNull()).select(F.col(id).alias("id"), sha.alias("sha"))
     last = large.groupBy("sha").agg(F.max("id").alias("refers_to"), F.min("id").alias("first")).where("first < refers_to")
     # Written first, so that Spark knows its size: pages move only if it is large.
-    revisits = frozen(large.join(last, "sha").where("id < refers_to").select("id", "refers_to").distinct(), "revisits")
+    revisits = frozen(large.join(last, "sha").where("id < refers_to").select("id", "sha", "refers_to").distinct(), "revisits")
     rows = pages.select(
-        F.col(id).alias("id"), F.col(url).alias("url"), body.alias("body"), (captured if captured is not None else F.current_timestamp()).alias("at")
-    ).join(revisits, "id", "left")
+        F.col(id).alias("id"), F.col(url).alias("url"), body.alias("body"), sha.alias("sha"), (captured if captured is not None else F.current_timestamp()).alias("at")
+    ).join(revisits, ["id", "sha"], "left")
     again = F.col("refers_to").isNotNull() & (F.octet_length("body") >= MIN_REVISIT)
     record = lambda x: F.concat(F.lit(f"<urn:page:{archive_id}:"), x.cast("string"), F.lit(">"))
     head = {
         "WARC-Type": F.when(again, "revisit").otherwise("response"),
         "WARC-Record-ID": F.coalesce(record(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
-        "WARC-Date": F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "WARC-Date": F.date_format(F.to_utc_timestamp("at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": _safe(F.col("url")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1(F.col("body").cast("binary"))),
         "WARC-Refers-To": F.when(again, record(F.col("refers_to"))),

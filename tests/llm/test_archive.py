@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tablestakes.llm import archive
 from tablestakes.session import work_dir
 
@@ -41,3 +43,19 @@ def test_merge_runs():
         runs = [sorted((rng.randrange(9), i) for i in range(rng.randrange(30))) for _ in range(k)]
         got = list(archive.merge_runs([iter(r) for r in runs], lambda x: x[0]))
         assert got == [x for _, _, x in sorted((x[0], n, x) for n, r in enumerate(runs) for x in r)]
+
+
+def test_repeated_ids_keep_their_payloads_and_dates_are_utc(spark):
+    own, shared = "a" * 1500, "b" * 1500  # made up for the test
+    rows = [(1, "http://x.org/", own), (1, "http://x.org/", shared), (2, "http://y.org/", shared)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        path = work_dir(spark, "warc-test")
+        archive_id = archive.write_archive(pages, path, captured=F.lit("2024-05-01 12:00:00").cast("timestamp"))
+        records = archive.read_archive(spark, path, archive_id).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted((r.page, r.payload, r.refers_to) for r in records) == [(1, "", 2), (1, own, None), (2, shared, None)]
+    assert {r.captured for r in records} == {"2024-05-01T03:00:00Z"}
