@@ -33,7 +33,7 @@ SEEK_TABLE = 0x184D2A5E.to_bytes(4, "little")
 SEEKABLE = 0x8F92EAB1.to_bytes(4, "little")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOT = 9  # number of frames, a byte that says there are checksums, SEEKABLE
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 # Where texts can be cut: the space belongs to the word after it.
 WORD_GAP = re.compile(" (?=[!-~À-ɏ])")
 PIECE = 1 << 20
@@ -127,7 +127,7 @@ class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, frequent words from memory.  Beyond
     ``room`` words, those remembered are dropped."""
 
-    def __init__(self, definition: str, room: int = 400_000):
+    def __init__(self, definition: str, room: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -185,13 +185,14 @@ def write_tokens(
                 tokens = encode(value.as_py()) + last
                 frames.append(pack.compress(tokens))
                 entries.append((len(frames[-1]), len(tokens), _checksum(tokens)))
-                ids.append(batch.column(0).slice(i, 1))
+                ids.append(batch.column(0).take(pa.array([i])))  # a copy: a slice would keep the whole batch
                 held += len(frames[-1])
                 if held >= file_bytes:
                     yield closed()
                     frames, entries, ids, held = [], [], [], 0
         if frames:
             yield closed()
+        encode.known.clear()  # the worker may go on to other work
 
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
