@@ -127,7 +127,7 @@ class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, frequent words from memory.  Beyond
     ``room`` words, those remembered are dropped."""
 
-    def __init__(self, definition: str, room: int = 150_000):
+    def __init__(self, definition: str, room: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -174,25 +174,26 @@ def write_tokens(
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def closed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([packed_file(frames, entries, pa.concat_arrays(ids))], pa.binary())], ["value"])
+            return pa.RecordBatch.from_arrays([pa.array([packed_file(frames, entries, pa.array(ids, id_type))], pa.binary())], ["value"])
 
         encode = _worker_encoder(shared.value)
         last = b"" if end is None else end.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(write_content_size=True)
         frames, entries, ids, held = [], [], [], 0
         for batch in batches:
+            id_type = batch.column(0).type
             for i, value in enumerate(batch.column(1)):
                 tokens = encode(value.as_py()) + last
                 frames.append(pack.compress(tokens))
                 entries.append((len(frames[-1]), len(tokens), _checksum(tokens)))
-                ids.append(batch.column(0).take(pa.array([i])))  # a copy: a slice would keep the whole batch
+                ids.append(batch.column(0)[i].as_py())
                 held += len(frames[-1])
                 if held >= file_bytes:
                     yield closed()
                     frames, entries, ids, held = [], [], [], 0
         if frames:
             yield closed()
-        encode.known.clear()  # the worker may go on to other work
+        pa.default_memory_pool().release_unused()  # the worker may go on to other work
 
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
