@@ -6,6 +6,7 @@ from tablestakes.operators.reports import pot_reconciliation, shared_hand_report
 from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.plans.convert import convert
 from tablestakes.schemas import FACT_COLUMNS, PLAYER_HANDS
+from tablestakes.sources.tables import modelable, unmodelable
 
 
 def _converted(spark, *hands):
@@ -149,3 +150,9 @@ def test_anchors(spark):
     ]
     got = {r["HandID"]: (r["bb_seat"], r["button_seat"]) for r in with_anchors(hand_players(spark.createDataFrame(rows, PLAYER_HANDS))).collect()}
     assert got == {10: (3, 3), 11: (0, 7)}
+
+
+def test_ids_that_end_in_a_line_feed_are_set_aside(spark):
+    rows = spark.createDataFrame([("12", "3"), ("12\n", "3"), ("12", "3\n"), ("", "3"), (None, "3")], "TournID string, HandID string")
+    assert [tuple(r) for r in modelable(rows).collect()] == [("12", "3")]
+    assert unmodelable(rows).count() == 4
