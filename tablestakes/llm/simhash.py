@@ -81,6 +81,23 @@ def cells(prints: DataFrame, max_bits: int, same: int = SAME) -> DataFrame:
     return prints.withColumn("point", _point(F.col("bits"))).select(F.explode(own).alias("cell"), *prints.columns)
 
 
+def _near(a: Column, b: Column, max_bits: int) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= max_bits
+
+
+def links_across(labelled: DataFrame, max_bits: int, same: int = SAME) -> DataFrame:
+    """Links between the groups of ``labelled`` (bits, label, size), as their labels (label, other)."""
+    met = cells(labelled, max_bits, same)
+    # Of two labels in a cell, at least one is not that of the cell's largest group.
+    largest = F.max(F.struct("size", "label")).over(Window.partitionBy("cell"))
+    rest = met.withColumn("largest", largest["label"]).where("label != largest")
+    rest = rest.select("cell", F.col("bits").alias("other_bits"), F.col("label").alias("other"))
+    # Spark takes the cells for as small as the fingerprints they come from, and would broadcast them.
+    across = met.hint("merge").join(rest, "cell")
+    across = across.where((F.col("label") != F.col("other")) & _near(F.col("bits"), F.col("other_bits"), max_bits))
+    return across.select("label", "other").distinct()
+
+
 def linked_groups(prints: DataFrame, max_bits: int = 4, same: int = SAME) -> DataFrame:
     """(bits, label) for each of the distinct fingerprints ``prints`` (bits): fingerprints
     have the same label if links of at most ``max_bits`` differing bits lead from one to
@@ -89,25 +106,19 @@ def linked_groups(prints: DataFrame, max_bits: int = 4, same: int = SAME) -> Dat
     Most links of a dense group say nothing new, so they are not all made.  First, every
     fingerprint is compared with two of each of its cells, which joins most of a group.
     Then those that still have different labels are compared in the cells they share."""
-    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
     by_cell = Window.partitionBy("cell")
     # A fingerprint enters many cells: enough tasks for all of them.
     dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     met = cells(dealt, max_bits, same).select("bits", F.array(F.min("bits").over(by_cell), F.max("bits").over(by_cell)).alias("ends"))
-    close = F.filter("ends", lambda end: (end != F.col("bits")) & near(end, F.col("bits")))
+    close = F.filter("ends", lambda end: (end != F.col("bits")) & _near(end, F.col("bits"), max_bits))
     first = met.select("bits", F.explode(close).alias("end")).distinct()
     label = frozen(components(first, "bits", "end"), "labels").toDF("bits", "label")
     sizes = label.groupBy("label").count()
     labelled = prints.join(label.join(sizes, "label"), "bits", "left")
     labelled = frozen(labelled.select("bits", F.coalesce("label", "bits").alias("label"), F.coalesce("count", F.lit(1)).alias("size")), "labelled")
 
-    # Of two labels in a cell, at least one is not that of the cell's largest group.
-    met = cells(labelled, max_bits, same)
-    largest = F.max(F.struct("size", "label")).over(by_cell)
-    rest = met.withColumn("largest", largest["label"]).where("label != largest")
-    rest = rest.select("cell", F.col("bits").alias("other_bits"), F.col("label").alias("other"))
-    across = met.join(rest, "cell").where((F.col("label") != F.col("other")) & near(F.col("bits"), F.col("other_bits")))
-    merged = frozen(components(across.select("label", "other").distinct(), "label", "other"), "merged-labels").toDF("label", "merged")
+    across = links_across(labelled, max_bits, same)
+    merged = frozen(components(across, "label", "other"), "merged-labels").toDF("label", "merged")
     return labelled.join(merged, "label", "left").select("bits", F.coalesce("merged", "label").alias("label"))
 
 

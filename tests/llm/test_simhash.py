@@ -117,3 +117,12 @@ def test_text_without_id_connects_others(spark):
     a, b, c = far[0]
     docs = spark.createDataFrame([(2, steps[a]), (None, steps[b]), (1, steps[c])], "doc_id int, text string")
     assert {r.component_id for r in simhash.near_duplicates(docs).collect()} == {1}
+
+
+def test_cells_are_never_broadcast(spark, capsys):
+    labelled = spark.createDataFrame([(0, 0, 1), (1, 1, 1), (255, 255, 1)], "bits long, label long, size long")
+    links = simhash.links_across(labelled, 4)
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {tuple(sorted(r)) for r in links.collect()} == {(0, 1)}
