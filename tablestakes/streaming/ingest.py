@@ -44,8 +44,8 @@ from tablestakes.operators.hands import file_frame, hand_rows
 from tablestakes.operators.strength import build_fact_player_action
 from tablestakes.operators.validate import quarantine_hands
 from tablestakes.schemas import FACT, LOG_DROPS, PLAYER_HANDS, PLAYER_HANDS_COLUMNS
-from tablestakes.session import frozen
-from tablestakes.sources.logs import empty_logs, log_pattern, plain_path, scan_logs
+from tablestakes.session import few_listing_tasks, frozen
+from tablestakes.sources.logs import empty_logs, log_patterns, plain_path, scan_logs
 
 HAND_KEY = ["Owner", "TournID", "HandID"]
 # Which delivery a hand was taken from; those of the existing table have none.
@@ -64,6 +64,7 @@ KEY_BUCKETS = 256
 BASE_BATCH = 0
 FILES_PER_BATCH = 100
 RAW_LOGS_PER_BATCH = 5_000
+ODD_NAMES_PER_BATCH = 100
 # Old files count as new when they first appear, whatever their time.
 ANY_AGE = "36500d"
 
@@ -356,7 +357,7 @@ class IncrementalIngest:
         pattern that names such files or folders.  A backlog is taken in batches
         of ``max_files_per_trigger`` files."""
         reader = self.spark.readStream.schema(LOG_DROPS).format("parquet")
-        self._run(reader, source, max_files_per_trigger, self.process_batch)
+        self._run(self._new_files(reader, source, max_files_per_trigger), self.process_batch)
 
     def run_folder(self, folder: str, max_files_per_trigger: int = RAW_LOGS_PER_BATCH) -> None:
         """Convert the ``HH*.txt`` files directly inside ``folder`` that no earlier run has
@@ -364,8 +365,13 @@ class IncrementalIngest:
         it was last modified; what is written to it after a run is not read."""
         if plain_path(folder) != folder:
             raise ValueError(f"a folder whose name holds pattern characters can't be streamed: {folder}")
-        reader = self.spark.readStream.schema(RAW_FILES).format("binaryFile")
-        self._run(reader, log_pattern(folder), max_files_per_trigger, self._process_raw_logs)
+        raw = self.spark.readStream.schema(RAW_FILES).format("binaryFile")
+        plain, odd = log_patterns(folder)
+        # Spark's file stream gives a batch once more for each of its names that holds pattern
+        # characters, so these names come in a stream of their own, a few at a time.
+        files = self._new_files(raw, plain, max_files_per_trigger)
+        files = files.union(self._new_files(raw, odd, min(max_files_per_trigger, ODD_NAMES_PER_BATCH)))
+        self._run(files, self._process_raw_logs)
         # The file source gives no row for an empty file.
         empty = empty_logs(self.spark, folder)
         if _exists(self.spark, self.layout.ledger):
@@ -377,21 +383,16 @@ class IncrementalIngest:
             row.write.mode("append").parquet(f"{self.layout.ledger}/batch={BASE_BATCH}")
 
     def _process_raw_logs(self, files: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of raw files.  Where a name holds pattern characters,
-        Spark's file stream gives the other files of the batch several times, so the
-        batch is then read by its names."""
-        names = [r.path for r in files.select("path").distinct().collect()]
-        if any(plain_path(n) != n for n in names):
-            files = self.spark.read.format("binaryFile").load([plain_path(n) for n in names])
+        """Handle one micro-batch of raw files, in which a file may come several times."""
+        files = files.dropDuplicates(["path"])
         self.process_batch(files.select("path", F.col("modificationTime").alias("arrived_at"), "content"), batch_id)
 
-    def _run(self, reader, source: str, files: int, process) -> None:
+    def _new_files(self, reader, source: str, files: int) -> DataFrame:
+        with few_listing_tasks(self.spark):
+            return reader.options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE).load(source)
+
+    def _run(self, stream: DataFrame, process) -> None:
         self.initialize()
-        stream = reader.options(maxFilesPerTrigger=files, maxFileAge=ANY_AGE).load(source)
-        query = (
-            stream.writeStream.foreachBatch(process)
-            .option("checkpointLocation", self.layout.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        written = stream.writeStream.foreachBatch(process).option("checkpointLocation", self.layout.checkpoint)
+        with few_listing_tasks(self.spark):
+            written.trigger(availableNow=True).start().awaitTermination()

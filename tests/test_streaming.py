@@ -185,6 +185,18 @@ def test_raw_logs_dropped_in_several_runs(spark, data_dir, tmp_path):
         single.run_folder(str(tmp_path / "logs [1]"))
 
 
+def test_odd_names_repeat_no_other_files(spark, tmp_path, monkeypatch):
+    names = ["HH1.txt", "HH2.txt", "HH3 .txt", "HH.txt", "HH [x].txt", "HH{1}.txt", "HH*?.txt"]
+    for name in [*names, "notes [1].txt"]:
+        (tmp_path / name).write_text("made up for the test")
+    read = []
+    ingest = IncrementalIngest(spark, None, str(tmp_path / "out"), model=False)
+    monkeypatch.setattr(ingest, "_process_raw_logs", lambda files, _: read.extend(r.path.rsplit("/", 1)[-1] for r in files.collect()))
+    ingest.run_folder(str(tmp_path))
+    assert set(read) == set(names)
+    assert [read.count(n) for n in names[:4]] == [1] * 4
+
+
 def test_release_for_a_growing_group_equals_one_made_at_once(spark, data_dir, tmp_path):
     """Owners join in three lots, the largest name first, so smaller owners' copies of shared
     hands replace those released before."""
