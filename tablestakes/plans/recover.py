@@ -32,7 +32,9 @@ def recover_failed(
     bad are appended to ``quarantine``, and a row per retried file with its
     recovered and dropped hands to ``ledger``.  Run again, it adds nothing.
     """
-    files = file_frame(scan_logs(log_files)).join(failed.select("source_file"), "source_file", "left_semi")
+    # Only failed files are parsed, and once for all that is read from them below.
+    texts = scan_logs(log_files).join(failed.select("source_file"), "source_file", "left_semi")
+    files = frozen(file_frame(texts), "failed-logs")
     files = files.withColumn("first", F.get(F.filter("hands", is_good), 0))
     files = files.withColumns({c: F.col("first")[c] for c in CONTEXT_COLUMNS})
     files = files.withColumn("key_date", F.date_format(F.col("first")["HandStartTimeCET"], "yyyy-MM-dd"))

@@ -84,3 +84,18 @@ def test_recovery_adds_good_hands_once(spark, tmp_path):
     assert book == {"HH2.txt": (1, 0), "HH3.txt": (1, 1), "HH4.txt": (0, 1)}
     assert recover_failed(spark, files, failed, table, *others[2:]).count() == 0
     assert load_player_hands(spark, table).count() == before + 7
+
+
+def test_recovery_reads_the_logs_once(spark, tmp_path):
+    files = log_files(spark, {"HH1.txt": SAMPLE_HAND, "HH2.txt": f"{CUT_HAND}\n{KNOCKOUT_HAND}"})
+    table, *others = (str(tmp_path / n) for n in ("table", "quarantine", "ledger", "bad", "recovered"))
+    failed = convert_folder(spark, files, table, *others[:2]).where("status = 'FAIL'")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    assert recover_failed(spark, files.mapInPandas(counted, files.schema), failed, table, *others[2:]).count() == 3
+    assert read.value == 2
