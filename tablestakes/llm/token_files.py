@@ -13,6 +13,7 @@ has written never counts.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Collection, Iterator
 from functools import lru_cache
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablestakes.llm.tokens import LONG_PIECE, PRE_TOKENS, UNSETTLED
+from tablestakes.llm.tokens import LONG_PIECE, UNSETTLED
 
 # Marks of two skippable frames, and of the end of a seekable file.
 ROW_IDS = 0x184D2A51.to_bytes(4, "little")
@@ -99,33 +100,44 @@ class TokenFile:
 # The characters that stand for the bytes 0 to 255 in a byte-level vocabulary: printable
 # ones for themselves, the others for those from 256 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
-SPACE = chr(_BYTES[32])
-# PRE_TOKENS for texts of ASCII characters, which Python's own matcher cuts faster.
-_WHITE = r"[ \t\n\r\f\v]"
-ASCII_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z]+|[0-9]+|[^ \t\n\r\f\vA-Za-z0-9]+)|{_WHITE}+(?!{_WHITE[0]}^{_WHITE[1:]})|{_WHITE}+")
+_OTHERS = iter(range(256, 512))
+LETTERS = "".join(chr(b if b in _PRINTED else next(_OTHERS)) for b in range(256))
+
+
+def _characters(kind: str) -> str:
+    """The characters up to U+FFFF that match ``kind``, as ranges for Python's own matcher,
+    which is twice as fast with them as ``regex`` is with Unicode classes."""
+    runs = regex.findall(f"{kind}+", "".join(map(chr, range(1 << 16))))
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+
+def _matchers() -> tuple[re.Pattern, re.Pattern]:
+    """What finds a character that isn't settled, and what cuts texts without one as PRE_TOKENS does."""
+    letter, digit, space = map(_characters, (r"\p{L}", r"\p{N}", r"\s"))
+    words = rf"'(?:[stmd]|re|ve|ll)| ?(?:[{letter}]+|[{digit}]+|[^{space}{letter}{digit}]+)|[{space}]+(?![^{space}])|[{space}]+"
+    return re.compile(f"[^{_characters(f'[^{UNSETTLED[1:]}')}]"), re.compile(words)
 
 
 class _WordTokens(dict):
-    """Word -> its tokens as they are stored.  What is missing is encoded and, unless
-    long, remembered."""
+    """Word -> its tokens as they are stored.  What is missing is taken from ``older`` words
+    or encoded and, unless long, remembered."""
 
-    def __init__(self, model):
-        self.model = model
+    def __init__(self, model, older: dict[str, bytes]):
+        self.model, self.older = model, older
 
     def __missing__(self, word: str) -> bytes:
-        # Most words are a space and ASCII letters, of which only the space changes.
-        plain = word.isascii() and word.isprintable()
-        letters = word.replace(" ", SPACE) if plain else word.encode().decode("latin-1").translate(_BYTES)
-        tokens = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+        tokens = self.older.get(word)
+        if tokens is None:
+            letters = codecs.charmap_decode(word.encode(), "strict", LETTERS)[0]
+            tokens = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         if len(word) <= LONG_PIECE:
             self[word] = tokens
         return tokens
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, frequent words from memory.  Beyond
-    ``room`` words, those remembered are dropped."""
+    """Encodes texts with a byte-level BPE tokenizer, frequent words from memory.  Of
+    at most about ``room`` words, those not met for longest are dropped first."""
 
     def __init__(self, definition: str, room: int = 300_000):
         from tokenizers import Tokenizer
@@ -134,20 +146,20 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.unsettled = regex.compile(UNSETTLED)
-        self.words, self.known, self.room = regex.compile(PRE_TOKENS), _WordTokens(self.tokenizer.model), room
+        self.unsettled, self.words = _matchers()
+        self.known, self.room = _WordTokens(self.tokenizer.model, {}), room
 
     def _piece(self, text: str) -> bytes:
-        plain = text.isascii()
         # Added tokens, and characters whose class differs between versions, are left to the library.
-        if any(mark in text for mark in self.marks) or not plain and self.unsettled.search(text):
+        if any(mark in text for mark in self.marks) or not text.isascii() and self.unsettled.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, (ASCII_WORDS if plain else self.words).findall(text)))
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as they are stored."""
-        if len(self.known) > self.room:
-            self.known.clear()
+        if len(self.known) > self.room // 2:
+            self.known.older = {}
+            self.known = _WordTokens(self.known.model, self.known)
         return b"".join(map(self._piece, _pieces(text or "")))
 
 

@@ -38,6 +38,23 @@ def test_encoder_equals_the_library():
     assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == [ids[:-1] for ids in ids_of(texts)]
 
 
+def test_frequent_words_are_encoded_once():
+    encode, seen = token_files.Encoder(open(TOKENIZER, encoding="utf-8").read(), room=20), []
+    model = encode.known.model
+
+    class Noted:
+        def tokenize(self, letters):
+            seen.append(letters)
+            return model.tokenize(letters)
+
+    encode.known.model = Noted()
+    for a in "abcdefgh":
+        for b in "abcdefgh":
+            encode(f"often {a}{b}")
+            assert len(encode.known) + len(encode.known.older) <= 24
+    assert seen.count("often") == 1 and len(seen) == 65
+
+
 def test_round_trip(spark, texts, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "PIECE", 1000)
     order = list(range(len(texts)))
