@@ -114,7 +114,7 @@ def linked_groups(prints: DataFrame, max_bits: int = 4, same: int = SAME) -> Dat
     first = met.select("bits", F.explode(close).alias("end")).distinct()
     label = frozen(components(first, "bits", "end"), "labels").toDF("bits", "label")
     sizes = label.groupBy("label").count()
-    labelled = prints.join(label.join(sizes, "label"), "bits", "left")
+    labelled = prints.hint("merge").join(label.join(sizes, "label"), "bits", "left")
     labelled = frozen(labelled.select("bits", F.coalesce("label", "bits").alias("label"), F.coalesce("count", F.lit(1)).alias("size")), "labelled")
 
     across = links_across(labelled, max_bits, same)
@@ -139,9 +139,11 @@ def near_duplicates(
     """
     prints = frozen(fingerprints(docs, id=id, text=text, shingle=shingle), "fingerprints")
     distinct = frozen(prints.groupBy("bits").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    groups = frozen(distinct.join(linked_groups(distinct.select("bits"), max_bits), "bits"), "groups")
+    # These tables grow with the corpus but are packed so well that Spark would send them through the driver.
+    groups = frozen(distinct.hint("merge").join(linked_groups(distinct.select("bits"), max_bits), "bits"), "groups")
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
-    return prints.join(groups.join(smallest, "label").select("bits", "component_id"), "bits").select(
+    component = groups.hint("merge").join(smallest, "label").select("bits", "component_id")
+    return prints.hint("merge").join(component, "bits").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

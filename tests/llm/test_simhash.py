@@ -126,3 +126,12 @@ def test_cells_are_never_broadcast(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert {tuple(sorted(r)) for r in links.collect()} == {(0, 1)}
+
+
+def test_groups_of_all_texts_are_never_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three four five"), (2, "one two three four five"), (3, "six")], "doc_id int, text string")
+    found = simhash.near_duplicates(docs)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 3)}
