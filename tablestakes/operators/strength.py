@@ -16,13 +16,14 @@ def with_hand_strength(events: DataFrame) -> DataFrame:
     board = [f"BoardC{k}" for k in range(1, 6)]
     rounds = F.array(*[F.lit(r) for r in ROUNDS])
     round_no = F.array_position(rounds, F.col("Round")).cast("int") - 1
-    specs = [holding_spec("RevealedC1", "RevealedC2", board, "RevealedCombinationScore")]
-    if "_owner_scores" in events.columns:
-        # Computed once per hand and round before the events were exploded.
-        df = events.withColumn("OwnerCombinationScore", F.get(F.col("_owner_scores"), round_no)).drop("_owner_scores")
-    else:
-        df = events
-        specs.append(holding_spec("OwnerC1", "OwnerC2", board, "OwnerCombinationScore"))
+    df, specs = events, []
+    for who in ("Owner", "Revealed"):
+        scores, out = f"_{who.lower()}_scores", f"{who}CombinationScore"
+        if scores in events.columns:
+            # Computed once per hand and round before the events were exploded.
+            df = df.withColumn(out, F.get(F.col(scores), round_no)).drop(scores)
+        else:
+            specs.append(holding_spec(f"{who}C1", f"{who}C2", board, out))
     df = with_category_scores(df, specs)
     return df.withColumns(
         {

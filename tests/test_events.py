@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from sample_logs import KNOCKOUT_HAND, SAMPLE_HAND, log_files
@@ -156,3 +158,15 @@ def test_ids_that_end_in_a_line_feed_are_set_aside(spark):
     rows = spark.createDataFrame([("12", "3"), ("12\n", "3"), ("12", "3\n"), ("", "3"), (None, "3")], "TournID string, HandID string")
     assert [tuple(r) for r in modelable(rows).collect()] == [("12", "3")]
     assert unmodelable(rows).count() == 4
+
+
+def test_generated_code_of_the_fact_is_small_enough_to_be_compiled(spark, capsys):
+    # The JVM never compiles a method of more than 8,000 bytes, which would double the time.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        build_fact_player_action(spark.createDataFrame([_row(Player="A")], PLAYER_HANDS)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
